@@ -7,6 +7,14 @@ data, build gap-free series per station, test them for stationarity and
 seasonality, and forecast and backtest every series in parallel.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from panelflow.spec import CELL_KEYS, RIDERSHIP, PanelSpec
 
+# Functions that run in Python workers (grouped-map and stateful jobs) are
+# shipped by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["CELL_KEYS", "RIDERSHIP", "PanelSpec"]
