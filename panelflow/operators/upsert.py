@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.operators.current import latest_per_key
-from panelflow.spec import TS
+from panelflow.spec import CELL_KEYS, TS
 
 BATCH = "_batch_date"
 DAY = "transit_date"
@@ -87,7 +87,11 @@ def merge_batches(
         rows = existing.unionByName(rows.select(*current.columns))
     seq = 0 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
     run_dir = f"run={seq:08d}-{uuid.uuid4().hex[:12]}"
-    merged = latest_per_key(rows).withColumn(DAY, F.to_date(TS))
+    # Range-partition on time first: the dedup window accepts this layout, and
+    # each task then holds a run of consecutive days, so the day-partitioned
+    # write makes about one file per task and day boundary.
+    ranged = rows.repartitionByRange(TS, *[c for c in CELL_KEYS if c != TS])
+    merged = latest_per_key(ranged).withColumn(DAY, F.to_date(TS))
     merged.write.mode("errorifexists").partitionBy(DAY).parquet(f"{path}/{run_dir}")
     entry = spark.createDataFrame(
         [(seq, run_dir, list(batches), touched)],

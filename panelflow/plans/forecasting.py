@@ -12,6 +12,7 @@ from panelflow.operators.panel import window_panel
 from panelflow.operators.rollup import daily_station_totals
 from panelflow.operators.sampling import stratified_sample as draw
 from panelflow.plans.common import current
+from panelflow.session import checkpoint_root
 from panelflow.sources import tables
 from panelflow.spec import STATION
 
@@ -71,8 +72,10 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tuned(panel: DataFrame, membership: DataFrame, panel_keys: list[str], partitions: int):
+    """Winning window per panel, checkpointed: the search runs once for all its consumers."""
     scores = fc.tune_windows(panel, folds=TUNING_FOLDS, horizon=TUNING_HORIZON, partitions=partitions)
-    return fc.choose_window(scores, membership, panel_keys)
+    checkpoint_root(panel.sparkSession)
+    return fc.choose_window(scores, membership, panel_keys).checkpoint(eager=True)
 
 
 def tuned_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,8 +40,7 @@ def start_export_ingest(
     lines = reader.parquet(source)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = ex.classify_lines(batch).filter(F.col("outcome") != "skipped")
-        sink.write_batch(classified, table, batch_id, partition_by=["outcome"])
+        sink.write_batch(ex.classify_lines(batch), table, batch_id, partition_by=["outcome"])
 
     return (
         lines.writeStream.foreachBatch(ingest_batch)
