@@ -114,14 +114,14 @@ def enrich_ridership(current: DataFrame) -> DataFrame:
     planner broadcasts these small sides when their measured size allows.
     """
     base = calendar_columns(current.select("export_row_id", STATION, TS, "fare_class_category", "ridership"))
-    day = base.groupBy(STATION, "date").agg(F.sum(riders()).alias("daily_ridership"))
-    day_fare = base.groupBy(STATION, "date", "fare_class_category").agg(
-        F.sum(riders()).alias("daily_ridership_fare_class")
-    )
+    fare = "fare_class_category"
+    day_fare = base.groupBy(STATION, "date", fare).agg(F.sum(riders()).alias("daily_ridership_fare_class"))
     groups = station_quantile_groups(current).select(
         STATION, "mean_daily_ridership", "quant_index", "quant_label", "quant_lo", "quant_hi"
     )
-    fare = "fare_class_category"
+    # Station attributes ride on the station-day table, so the facts join on
+    # (station, date) only; a hub station's rows spread over its days.
+    day = base.groupBy(STATION, "date").agg(F.sum(riders()).alias("daily_ridership")).join(groups, STATION)
     b, f = base.alias("b"), day_fare.alias("f")
     same_class = (
         (F.col(f"b.{STATION}") == F.col(f"f.{STATION}"))
@@ -129,12 +129,8 @@ def enrich_ridership(current: DataFrame) -> DataFrame:
         & F.col(f"b.{fare}").eqNullSafe(F.col(f"f.{fare}"))
     )
     with_class = b.join(f, same_class).select("b.*", "f.daily_ridership_fare_class")
-    return (
-        with_class.join(day, [STATION, "date"])
-        .join(groups, STATION)
-        .select(
-            "export_row_id", STATION, TS, fare, "ridership", "year", "month", "day", "date",
-            "weekday_name", "weekday", "daily_ridership", "daily_ridership_fare_class", "mean_daily_ridership",
-            "quant_index", "quant_label", "quant_lo", "quant_hi",
-        )
+    return with_class.join(day, [STATION, "date"]).select(
+        "export_row_id", STATION, TS, fare, "ridership", "year", "month", "day", "date",
+        "weekday_name", "weekday", "daily_ridership", "daily_ridership_fare_class", "mean_daily_ridership",
+        "quant_index", "quant_label", "quant_lo", "quant_hi",
     )

@@ -165,8 +165,12 @@ def station_name_conflicts(current: DataFrame) -> DataFrame:
 
 
 def unknown_series(requested: DataFrame, raw: DataFrame) -> DataFrame:
-    """Requested station ids that no export row carries (an anti-join)."""
-    return requested.join(raw.select(STATION), STATION, "left_anti")
+    """Requested station ids that no export row carries (an anti-join).
+
+    The export side is reduced to its distinct ids first (a partial
+    aggregate), so a hub station's rows never meet in one task.
+    """
+    return requested.join(raw.select(STATION).distinct(), STATION, "left_anti")
 
 
 def unlisted_stations(current: DataFrame, listing: DataFrame) -> DataFrame:

@@ -32,13 +32,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    """Committed runs: one row per run with its batch dates and transit days."""
+    """Committed runs: one row per run with the batch labels it merged and its transit days."""
     log = f"{path}/_log"
     if not _exists(spark, log):
         return None
     return spark.read.parquet(log).drop("entry")
 
 
+def merged_labels(spark: SparkSession, path: str) -> DataFrame | None:
+    log = read_log(spark, path)
+    if log is None:
+        return None
+    return log.select(F.explode("batches").alias("label")).distinct()
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
     """The curated table: for every transit day, its rows from the latest committed run."""
     log = read_log(spark, path)
@@ -53,6 +60,34 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
     return df.drop("run", DAY)
 
 
+def merge_rows(spark: SparkSession, rows: DataFrame, path: str, labels: list[str]) -> list:
+    """Merge ``rows`` into the curated table at ``path`` as one committed run.
+
+    Only the transit days present in ``rows`` are rewritten. ``labels`` name
+    the merged batches in the run log. Returns the rewritten days.
+    """
+    log = read_log(spark, path)
+    touched = sorted(r[0] for r in rows.select(F.to_date(TS).alias(DAY)).distinct().collect())
+    current = read_curated(spark, path)
+    if current is not None:
+        existing = current.filter(F.to_date(TS).isin(touched))
+        rows = existing.unionByName(rows.select(*current.columns))
+    seq = 0 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
+    run_dir = f"run={seq:08d}-{uuid.uuid4().hex[:12]}"
+    # Range-partition on time first: the dedup window accepts this layout, and
+    # each task then holds a run of consecutive days, so the day-partitioned
+    # write makes about one file per task and day boundary.
+    ranged = rows.repartitionByRange(TS, *[c for c in CELL_KEYS if c != TS])
+    merged = latest_per_key(ranged).withColumn(DAY, F.to_date(TS))
+    merged.write.mode("errorifexists").partitionBy(DAY).parquet(f"{path}/{run_dir}")
+    entry = spark.createDataFrame(
+        [(seq, run_dir, [str(b) for b in labels], touched)],
+        "seq long, run_dir string, batches array<string>, days array<date>",
+    )
+    entry.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_log/entry={seq:08d}")
+    return touched
+
+
 def merge_batches(
     spark: SparkSession,
     source: DataFrame,
@@ -67,35 +102,16 @@ def merge_batches(
     merged ones included). Returns the merged batch dates. Only the list of
     batch dates and touched days reaches the driver.
     """
-    log = read_log(spark, path)
     dated = source.withColumn(BATCH, F.to_date("exported_at"))
     if batches is None:
         avail = dated.select(BATCH).distinct()
-        if log is not None:
-            done = log.select(F.explode("batch_dates").alias(BATCH)).distinct()
-            avail = avail.join(done, BATCH, "left_anti")
+        done = merged_labels(spark, path)
+        if done is not None:
+            avail = avail.join(done.select(F.col("label").cast("date").alias(BATCH)), BATCH, "left_anti")
         batches = sorted(r[0] for r in avail.collect())
         if max_batches is not None:
             batches = batches[:max_batches]
     if not batches:
         return []
-    rows = dated.filter(F.col(BATCH).isin(batches)).drop(BATCH)
-    touched = sorted(r[0] for r in rows.select(F.to_date(TS).alias(DAY)).distinct().collect())
-    current = read_curated(spark, path)
-    if current is not None:
-        existing = current.filter(F.to_date(TS).isin(touched))
-        rows = existing.unionByName(rows.select(*current.columns))
-    seq = 0 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
-    run_dir = f"run={seq:08d}-{uuid.uuid4().hex[:12]}"
-    # Range-partition on time first: the dedup window accepts this layout, and
-    # each task then holds a run of consecutive days, so the day-partitioned
-    # write makes about one file per task and day boundary.
-    ranged = rows.repartitionByRange(TS, *[c for c in CELL_KEYS if c != TS])
-    merged = latest_per_key(ranged).withColumn(DAY, F.to_date(TS))
-    merged.write.mode("errorifexists").partitionBy(DAY).parquet(f"{path}/{run_dir}")
-    entry = spark.createDataFrame(
-        [(seq, run_dir, list(batches), touched)],
-        "seq long, run_dir string, batch_dates array<date>, days array<date>",
-    )
-    entry.coalesce(1).write.mode("errorifexists").parquet(f"{path}/_log/entry={seq:08d}")
+    merge_rows(spark, dated.filter(F.col(BATCH).isin(batches)).drop(BATCH), path, batches)
     return batches

@@ -1,62 +1,57 @@
 """Station-hour ridership totals kept current as export batches stream in.
 
-The stream is keyed by (station, hour). Spark's state store keeps, per key, the
-latest publication of each of its count cells (fare class and payment method),
-so a late row or a revision of any age replaces what it supersedes and a
-repeated row id counts once. Each micro-batch emits the new totals of the keys
-it touched; the sink appends them per batch, and the current table is the
-latest emitted total per key. State per key is bounded by the number of fare
-classes times payment methods, whatever the volume of a busy station.
+Each micro-batch of published rows is merged into a table of current cells
+(the latest publication of each station, hour, fare class and payment method)
+with the same copy-on-write day merge as the batch curation, then the totals
+of every station-hour on the days it touched are recomputed from those cells
+and appended for that batch. The current totals are the latest appended total
+per station-hour. Late rows of any age and revisions land in their own day,
+a repeated row id counts once, and the result does not depend on how rows
+are grouped into micro-batches. All work is native Spark: a cell published
+many times over is reduced map-side before any shuffle.
+
+Restarts replay the unfinished micro-batch with the same files (the stream's
+checkpoint fixes them); the merge skips a batch already in the cell log and
+the sink skips totals already written.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from panelflow.spec import STATION, TS
+from panelflow.operators import upsert
+from panelflow.operators.rollup import riders
+from panelflow.spec import CELL_KEYS, STATION, TS, Y
 from panelflow.streaming import sink
 
-OUTPUT_SCHEMA = f"{STATION} string, {TS} timestamp_ntz, ridership long, cells long"
-STATE_SCHEMA = "cells string"
-CELL = ["fare_class_category", "payment_method"]
-
-
-def _merge_cells(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new publications into the key's cells and emit its current total.
-
-    Cells are (fare class, payment method) with NULL as its own value; a
-    publication replaces a cell's when its (exported_at, export_row_id) is
-    greater. The key holds a few dozen cells at most, so plain Python suffices.
-    """
-    cells = {}
-    if state.exists:
-        for fare, pay, at, row, riders in json.loads(state.get[0]):
-            cells[(fare, pay)] = (at, row, riders)
-    for b in batches:
-        rows = zip(
-            b["fare_class_category"].tolist(),
-            b["payment_method"].tolist(),
-            pd.to_datetime(b["exported_at"]).astype("int64").tolist(),
-            b["export_row_id"].tolist(),
-            b["ridership"].tolist(),
-        )
-        for fare, pay, at, row, riders in rows:
-            riders = None if riders is None or riders != riders else int(riders)
-            k = (fare, pay)
-            seen = cells.get(k)
-            if seen is None or (at, row) > (seen[0], seen[1]):
-                cells[k] = (at, int(row), riders)
-    state.update((json.dumps([[k[0], k[1], *v] for k, v in cells.items()]),))
-    total = sum(v[2] or 0 for v in cells.values())
-    yield pd.DataFrame({STATION: [key[0]], TS: [key[1]], "ridership": [total], "cells": [len(cells)]})
+ROW_COLUMNS = [*CELL_KEYS, "exported_at", "export_row_id", Y]
+
+
+def _cells(table: str) -> str:
+    return f"{table}/cells"
+
+
+def _totals(table: str) -> str:
+    return f"{table}/totals"
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
+    """Merge one micro-batch into the cells and append its days' station-hour totals."""
+    label = f"stream-{batch_id}"
+    rows = batch.select(*ROW_COLUMNS)
+    done = upsert.merged_labels(spark, _cells(table))
+    if done is None or done.filter(F.col("label") == label).isEmpty():
+        days = upsert.merge_rows(spark, rows, _cells(table), [label])
+    else:
+        days = sorted(r[0] for r in rows.select(F.to_date(TS)).distinct().collect())
+    if not days or sink.batch_committed(spark, _totals(table), batch_id):
+        return
+    cells = upsert.read_curated(spark, _cells(table)).filter(F.to_date(TS).isin(days))
+    totals = cells.groupBy(STATION, TS).agg(F.sum(riders(Y)).alias(Y), F.count(F.lit(1)).alias("cells"))
+    sink.write_batch(totals, _totals(table), batch_id)
 
 
 def start_hourly_rollup(
@@ -68,21 +63,13 @@ def start_hourly_rollup(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Stream ridership rows from ``source`` into the updates table ``table``."""
+    """Stream ridership rows from files matching ``pattern`` in ``source`` into ``table``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source).select(STATION, TS, *CELL, "exported_at", "export_row_id", "ridership")
-    totals = rows.groupBy(STATION, TS).applyInPandasWithState(
-        _merge_cells, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch, table, batch_id)
-
+    rows = reader.parquet(source).select(*ROW_COLUMNS)
     return (
-        totals.writeStream.foreachBatch(write_updates)
-        .outputMode("update")
+        rows.writeStream.foreachBatch(lambda batch, batch_id: apply_batch(spark, batch, table, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -90,9 +77,9 @@ def start_hourly_rollup(
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest emitted total of every station-hour."""
-    updates = sink.read_table(spark, table)
+    """The latest appended total of every station-hour."""
+    updates = sink.read_table(spark, _totals(table))
     if updates is None:
         return None
-    latest = updates.groupBy(STATION, TS).agg(F.max_by(F.struct("ridership", "cells"), "batch_id").alias("_t"))
-    return latest.select(STATION, TS, F.col("_t.ridership").alias("ridership"), F.col("_t.cells").alias("cells"))
+    latest = updates.groupBy(STATION, TS).agg(F.max_by(F.struct(Y, "cells"), "batch_id").alias("_t"))
+    return latest.select(STATION, TS, F.col(f"_t.{Y}").alias(Y), F.col("_t.cells").alias("cells"))
