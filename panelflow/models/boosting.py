@@ -58,24 +58,32 @@ class Booster:
             g = y - pred
             tree = Tree()
             root = tree.add(0.0)
-            frontier = {root: (np.arange(n), self._best_split(flat, g, np.arange(n), nf, width))}
+            all_rows = np.arange(n)
+            hist = self._histogram(flat, g, all_rows, nf, width)
+            frontier = {root: (all_rows, hist, self._best_split(hist, len(all_rows)))}
             n_leaves = 1
             while n_leaves < self.leaves:
-                cands = [(v[1][0], k) for k, v in frontier.items() if v[1] is not None]
+                cands = [(v[2][0], k) for k, v in frontier.items() if v[2] is not None]
                 if not cands:
                     break
                 gain, node = max(cands)
                 if gain <= 1e-12:
                     break
-                idx, (_, f, t) = frontier.pop(node)
+                idx, (sums, cnts), (_, f, t) = frontier.pop(node)
                 go_left = xb[idx, f] <= t
                 li, ri = idx[go_left], idx[~go_left]
+                # Histogram subtraction: count the smaller child, derive the larger.
+                small, large = (li, ri) if len(li) <= len(ri) else (ri, li)
+                hs = self._histogram(flat, g, small, nf, width)
+                hl = (sums - hs[0], cnts - hs[1])
+                hists = {id(small): hs, id(large): hl}
                 ln, rn = tree.add(0.0), tree.add(0.0)
                 tree.feature[node], tree.threshold[node], tree.left[node], tree.right[node] = f, t, ln, rn
-                frontier[ln] = (li, self._best_split(flat, g, li, nf, width))
-                frontier[rn] = (ri, self._best_split(flat, g, ri, nf, width))
+                for child, rows in ((ln, li), (rn, ri)):
+                    h = hists[id(rows)]
+                    frontier[child] = (rows, h, self._best_split(h, len(rows)))
                 n_leaves += 1
-            for node, (idx, _) in frontier.items():
+            for node, (idx, _, _) in frontier.items():
                 v = self.rate * float(g[idx].mean()) if len(idx) else 0.0
                 tree.value[node] = v
                 pred[idx] += v
@@ -83,13 +91,17 @@ class Booster:
         self._freeze()
         return self
 
-    def _best_split(self, flat, g, idx, nf, width):
-        if len(idx) < 2 * self.min_leaf:
+    def _histogram(self, flat, g, idx, nf, width):
+        cells = flat[idx].ravel()
+        size = nf * width
+        sums = np.bincount(cells, weights=np.repeat(g[idx], nf), minlength=size)[:size].reshape(nf, width)
+        cnts = np.bincount(cells, minlength=size)[:size].reshape(nf, width)
+        return sums, cnts
+
+    def _best_split(self, hist, n_rows):
+        if n_rows < 2 * self.min_leaf:
             return None
-        sums = np.bincount(flat[idx].ravel(), weights=np.repeat(g[idx], nf), minlength=nf * width + width)
-        cnts = np.bincount(flat[idx].ravel(), minlength=nf * width + width)
-        sums = sums[: nf * width].reshape(nf, width)
-        cnts = cnts[: nf * width].reshape(nf, width)
+        sums, cnts = hist
         cl, nl = np.cumsum(sums, axis=1), np.cumsum(cnts, axis=1)
         total, count = cl[:, -1:], nl[:, -1:]
         cr, nr = total - cl, count - nl

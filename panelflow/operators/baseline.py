@@ -130,7 +130,16 @@ def next_week_forecast(current_hourly_last_day: DataFrame, horizon_days: int = 7
     )
 
 
-def error_matrix(errors: DataFrame, period_ids: list[int], value: str = "mase") -> DataFrame:
-    """One column ``{value}_{id}`` per period id, aligned on station (outer)."""
+def error_matrix(errors: DataFrame, period_ids: list[int], value: str = "mase", how: str = "outer") -> DataFrame:
+    """One column ``{value}_{id}`` per period id, aligned on station.
+
+    ``how="outer"`` keeps every station with a row in any period; ``"left"``
+    keeps the stations of the first period id only.
+    """
     wide = errors.groupBy(STATION).pivot("period_id", period_ids).agg(F.first(value))
+    if how == "left":
+        first = errors.filter(F.col("period_id") == period_ids[0]).select(STATION).distinct()
+        wide = wide.join(first, STATION, "left_semi")
+    elif how != "outer":
+        raise ValueError("how must be 'outer' or 'left'")
     return wide.select(STATION, *[F.col(str(p)).alias(f"{value}_{p}") for p in period_ids])

@@ -163,3 +163,28 @@ def test_twelve_hour_clock(spark):
     df = spark.createDataFrame([("02/01/2022 12:00:00 AM",), ("02/01/2022 01:00:00 PM",), ("02/01/2022 13:00:00 PM",)], "t string")
     got = [r[0] for r in df.select(export_lines.parse_export_timestamp(F.col("t"))).collect()]
     assert got == [dt.datetime(2022, 2, 1, 0), dt.datetime(2022, 2, 1, 13), None]
+
+
+def test_selection_helpers(spark, root):
+    from panelflow.operators import selection as sel
+
+    raw = tables.ridership(spark, os.path.join(root, "sf0.001"))
+    week = sel.filter_time_range(
+        spark.range(0, 400).select(
+            (F.lit(dt.datetime(2022, 2, 1)).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("transit_timestamp")
+        ),
+        dt.datetime(2022, 2, 1), dt.datetime(2022, 2, 8),
+    )
+    assert week.count() == 169
+    sub = sel.subset_series(raw, ["611"], dt.date(2022, 3, 1), dt.date(2022, 3, 15), ["borough"])
+    assert sub.columns == ["transit_timestamp", "station_complex_id", "borough", "ridership"]
+    hours = spark.range(0, 24 * 24).select(
+        (F.lit(dt.datetime(2022, 2, 20)).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("transit_timestamp")
+    )
+    flagged = sel.flag_train_test(hours, dt.date(2022, 3, 15), 14)
+    train, test = sel.split_train_test(flagged)
+    assert test.count() == 360 and train.count() + test.count() == 24 * 24
+    with pytest.raises(ValueError):
+        sel.subset_series(raw, ["611"], dt.date(2022, 3, 15), dt.date(2022, 3, 1))
+    both = sel.stack_labelled({"a": sub, "b": sub}, "period")
+    assert both.count() == 2 * sub.count()
