@@ -96,7 +96,13 @@ def _periodogram_rows(pdf: pd.DataFrame, max_period: float) -> pd.DataFrame:
 
 
 def _by_series(panel: DataFrame):
-    return panel.select(*KEYS, TS, Y).groupBy(*KEYS)
+    """Group by series after spreading them over twice the cores.
+
+    The groups are small in bytes but heavy in CPU, so an explicit
+    repartition keeps adaptive coalescing from packing them into few tasks.
+    """
+    parts = 2 * panel.sparkSession.sparkContext.defaultParallelism
+    return panel.select(*KEYS, TS, Y).repartition(parts, *KEYS).groupBy(*KEYS)
 
 
 def acf(panel: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators.current import current_rows
 from panelflow.operators.rollup import daily_station_totals
+from panelflow.session import spread
 from panelflow.sources import tables
 
 
 def current(spark: SparkSession, folder: str) -> DataFrame:
     """Current ridership rows of the export in ``folder``."""
-    return current_rows(tables.ridership(spark, folder))
+    return current_rows(spread(tables.ridership(spark, folder)))
 
 
 def station_days(spark: SparkSession, folder: str) -> DataFrame:
