@@ -82,7 +82,10 @@ def assign_quantile_groups(means: DataFrame, edges_row: DataFrame, labels: Seque
     The edges enter as a scalar subquery: computed once, then read by every
     task as a constant, with no join.
     """
-    e = check_distinct_edges(edges_row).scalar()
+    # The edge array is projected once, so the subquery runs once however
+    # many expressions read it.
+    staged = means.withColumn("_edges", check_distinct_edges(edges_row).scalar())
+    e = F.col("_edges")
     m = F.col("mean_daily_ridership")
     bins = len(labels)
     idx = F.lit(1)
@@ -91,7 +94,7 @@ def assign_quantile_groups(means: DataFrame, edges_row: DataFrame, labels: Seque
     idx = idx.cast("int")
     inside = (m >= e[0]) & (m <= e[bins])
     lab = F.array(*[F.lit(x) for x in labels])
-    return means.select(
+    return staged.select(
         *means.columns,
         F.when(inside, idx).alias("quant_index"),
         F.when(inside, lab[idx - 1]).alias("quant_label"),
@@ -100,10 +103,15 @@ def assign_quantile_groups(means: DataFrame, edges_row: DataFrame, labels: Seque
     )
 
 
+def quantile_groups_from_daily(daily: DataFrame) -> DataFrame:
+    """Per station: mean daily ridership and its quartile group, from station-day totals."""
+    means = mean_daily_ridership(daily)
+    return assign_quantile_groups(means, quantile_edges_row(means))
+
+
 def station_quantile_groups(current: DataFrame) -> DataFrame:
     """Per station: mean daily ridership and its quartile group."""
-    means = mean_daily_ridership(daily_station_totals(current))
-    return assign_quantile_groups(means, quantile_edges_row(means))
+    return quantile_groups_from_daily(daily_station_totals(current))
 
 
 def enrich_ridership(current: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from panelflow.operators.rollup import daily_station_totals as station_day_table
 from panelflow.operators.rollup import hourly_rollup as rollup_hours
 from panelflow.operators.rollup import mean_daily_ridership as station_means
 from panelflow.plans.common import current
+from panelflow.session import checkpoint_root
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS
 
@@ -133,20 +134,33 @@ def hourly_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.hourly_by_borough(_labelled(spark, folder))
 
 
-def _groups(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.station_quantile_groups(current(spark, folder))
+def _station_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridership per station and hour, checkpointed to the shared checkpoint folder.
+
+    The group reports read it twice (quartile groups over all days, and the
+    period profile); the checkpoint makes the deduplication of the facts run
+    once, and the station-hour table is far smaller than the facts.
+    """
+    checkpoint_root(spark)
+    return rollup_hours(current(spark, folder), extra={}).select(STATION, TS, "ridership").checkpoint(eager=True)
+
+
+def _group_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    hours = _station_hours(spark, folder)
+    labelled = tag_periods(hours, tables.study_periods(spark, folder))
+    return labelled, enrich.quantile_groups_from_daily(station_day_table(hours))
 
 
 def weekday_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.weekday_by_group(_labelled(spark, folder), _groups(spark, folder))
+    return profiles.weekday_by_group(*_group_inputs(spark, folder))
 
 
 def daily_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.daily_by_group(_labelled(spark, folder), _groups(spark, folder))
+    return profiles.daily_by_group(*_group_inputs(spark, folder))
 
 
 def hourly_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    return profiles.hourly_by_group(_labelled(spark, folder), _groups(spark, folder))
+    return profiles.hourly_by_group(*_group_inputs(spark, folder))
 
 
 def hour_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from panelflow.functions.calendar import add_hours, day_start
 from panelflow.operators import baseline, densify, panel
 from panelflow.operators.rollup import hourly_rollup
 from panelflow.plans.common import current
+from panelflow.session import checkpoint_root
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS, Y
 
@@ -50,6 +51,16 @@ def window_panel(spark: SparkSession, folder: str) -> DataFrame:
     return panel.window_panel(current(spark, folder), _periods(spark, folder))
 
 
+def shared_window_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The window panel checkpointed, for jobs that read it more than once.
+
+    It is much smaller than the facts, and the checkpoint keeps every reader
+    from repeating the deduplication shuffle.
+    """
+    checkpoint_root(spark)
+    return window_panel(spark, folder).checkpoint(eager=True)
+
+
 def panel_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """Series count, train and test hours and test span per study period."""
     return panel.panel_horizon(current(spark, folder), _periods(spark, folder))
@@ -73,7 +84,7 @@ def seasonal_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """MASE of the seasonal-naive forecast per study period and station."""
-    p = window_panel(spark, folder)
+    p = shared_window_panel(spark, folder)
     return baseline.mase(baseline.seasonal_naive_forecast(p), p).select(
         "period_id", STATION, "train_hours", "test_hours", "mase"
     )
@@ -86,7 +97,7 @@ def seasonal_naive_cv(spark: SparkSession, folder: str) -> DataFrame:
 
 def actual_vs_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Truth and baseline predictions around each forecast origin."""
-    p = window_panel(spark, folder)
+    p = shared_window_panel(spark, folder)
     return baseline.actual_vs_forecast(p, baseline.seasonal_naive_forecast(p))
 
 
