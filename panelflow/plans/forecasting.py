@@ -26,6 +26,12 @@ def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return window_panel(current(spark, folder), tables.study_periods(spark, folder))
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Checkpoint a panel that several fits or scores read, so it is built once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _partitions(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, 1) * 2
 
@@ -63,7 +69,7 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fitted series model: orders, coefficients, AIC and settings."""
-    panel = _panel(spark, folder)
+    panel = _shared(_panel(spark, folder))
     parts = [
         fc.model_rows(fc.fit_panel(panel, spec, partitions=_partitions(spark)))
         for spec in (fc.arima_spec(seasonal=False), fc.arima_spec(seasonal=True), fc.boosted_spec(5))
@@ -80,7 +86,7 @@ def _tuned(panel: DataFrame, membership: DataFrame, panel_keys: list[str], parti
 
 def tuned_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree forecasts with the lag window chosen per study period by fold MASE."""
-    panel = _panel(spark, folder)
+    panel = _shared(_panel(spark, folder))
     parts = _partitions(spark)
     members = panel.select("period_id", STATION).distinct()
     winners = _tuned(panel, members, ["period_id"], parts)
@@ -98,7 +104,9 @@ def period_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """SARIMA and boosted-tree MASE side by side for the sampled stations of each period."""
     cur = current(spark, folder)
     sample = draw(enrich.station_quantile_groups(cur))
-    panel = window_panel(cur, tables.study_periods(spark, folder)).join(sample.select(STATION, "quant_index"), STATION)
+    panel = _shared(
+        window_panel(cur, tables.study_periods(spark, folder)).join(sample.select(STATION, "quant_index"), STATION)
+    )
     parts = _partitions(spark)
     scores = []
     for spec in (fc.arima_spec(seasonal=True), fc.boosted_spec(5)):
@@ -116,7 +124,8 @@ def cohort_backtest(spark: SparkSession, folder: str) -> DataFrame:
     cohorts = st.select_cohort(
         st.hard_to_predict_cohorts(daily_station_totals(cur), tables.stations(spark, folder)), cur
     ).select("cohort", STATION).distinct()
-    panel = window_panel(cur, shortest).join(cohorts.select(STATION).distinct(), STATION, "left_semi")
+    cohorts = _shared(cohorts)
+    panel = _shared(window_panel(cur, shortest).join(cohorts.select(STATION).distinct(), STATION, "left_semi"))
     parts = _partitions(spark)
     members = panel.select("period_id", STATION).distinct().join(cohorts, STATION)
     winners = _tuned(panel, members, ["cohort", "period_id"], parts)
@@ -142,3 +151,26 @@ def cohort_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def fc_scale(panel: DataFrame) -> DataFrame:
     return baseline.seasonal_scale(panel).select("period_id", STATION, "scale")
 
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """MASE of the seasonal-naive, SARIMA and boosted-tree forecasts of every series, side by side.
+
+    All three are scored on the same window panel and the same seasonal
+    training scale, so the columns compare directly; a ratio below 1 in
+    ``sarima_vs_naive`` or ``trees_vs_naive`` means the model beats the baseline.
+    """
+    panel = _shared(_panel(spark, folder))
+    parts = _partitions(spark)
+    naive = baseline.mase(baseline.seasonal_naive_forecast(panel), panel).select(
+        "period_id", STATION, F.col("mase").alias("mase_seasonal_naive")
+    )
+    out = naive
+    for spec in (fc.arima_spec(seasonal=True), fc.boosted_spec(5)):
+        f = fc.forecasts(fc.fit_panel(panel, spec, partitions=parts))
+        out = out.join(series_mase(f, panel).withColumnRenamed("mase", f"mase_{spec.name}"), ["period_id", STATION], "left")
+    return out.select(
+        "*",
+        F.try_divide(F.col("mase_sarima"), F.col("mase_seasonal_naive")).alias("sarima_vs_naive"),
+        F.try_divide(F.col("mase_boosted_trees"), F.col("mase_seasonal_naive")).alias("trees_vs_naive"),
+    )

@@ -62,3 +62,16 @@ def test_degenerate_series_get_a_status_not_a_failure(spark):
     preds = fc.forecasts(fits).groupBy("station_complex_id").agg({"prediction": "count"}).collect()
     counts = {r[0]: r[1] for r in preds}
     assert counts["cycle"] == 48 and counts["flat"] == 0
+
+
+def test_model_comparison_scores_the_baseline_like_its_backtest(spark, root):
+    import os
+
+    from panelflow.plans import forecasting, series
+
+    folder = os.path.join(root, "sf0.001")
+    cmp = {(r.period_id, r.station_complex_id): r for r in forecasting.model_comparison(spark, folder).collect()}
+    base = {(r.period_id, r.station_complex_id): r.mase for r in series.seasonal_naive_backtest(spark, folder).collect()}
+    assert cmp.keys() == base.keys()
+    for k, m in base.items():
+        assert (m is None and cmp[k].mase_seasonal_naive is None) or cmp[k].mase_seasonal_naive == pytest.approx(m)
