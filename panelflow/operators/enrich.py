@@ -65,7 +65,7 @@ def check_distinct_edges(edges_row: DataFrame) -> DataFrame:
     """Fail the job when two adjacent edges are equal.
 
     The check is an expression on the one-row edge table, so it fails inside
-    the job that uses the edges rather than through a separate driver step.
+    the job that uses the edges rather than through a separate step on the Spark driver.
     """
     e = F.col("edges")
     repeated = F.exists(F.sequence(F.lit(1), F.size(e) - 1), lambda i: e[i] == e[i - 1])

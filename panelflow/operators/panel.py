@@ -16,11 +16,9 @@ from panelflow.functions.calendar import add_hours, day_start
 from panelflow.operators.densify import assert_unique_hours, fill_missing_hours, one_hour
 from panelflow.operators.periods import rows_in_periods
 from panelflow.operators.rollup import riders
-from panelflow.session import broadcast_if_small
 from panelflow.spec import STATION, TS, Y
 
 PERIOD = ["period_id", "start_date", "end_date", "test_days"]
-SERIES = ["period_id", STATION]
 
 
 def test_start(end: str = "end_date", days: str = "test_days"):
@@ -103,8 +101,3 @@ def expanding_folds(horizon: DataFrame, initial: float = 0.7, step: int = 1, hor
         add_hours(day_start("start_date"), fold_train - 1).alias("train_end"),
         add_hours(day_start("start_date"), fold_train).alias("scored_hour"),
     )
-
-
-def periods_table(periods: DataFrame) -> DataFrame:
-    """The rule table, broadcast to joins after a size check."""
-    return broadcast_if_small(periods)

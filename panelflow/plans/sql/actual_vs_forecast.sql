@@ -7,7 +7,7 @@ WITH cur AS (
 ),
 ph AS (
     SELECT p.period_id, p.start_date, p.end_date, p.test_days, c.station_complex_id, c.transit_timestamp,
-           sum(coalesce(c.ridership, 0)) AS ridership
+           CAST(sum(coalesce(c.ridership, 0)) AS BIGINT) AS ridership
     FROM cur c JOIN study_periods p ON CAST(c.transit_timestamp AS DATE) BETWEEN p.start_date AND p.end_date
     GROUP BY ALL
 ),
@@ -38,8 +38,8 @@ scaled AS (
 ),
 scale AS (SELECT period_id, station_complex_id, avg(d) AS scale FROM scaled GROUP BY 1, 2),
 counts AS (
-    SELECT period_id, station_complex_id, CAST(sum(1 - test_ind) AS INTEGER) AS train_hours,
-           CAST(sum(test_ind) AS INTEGER) AS test_hours
+    SELECT period_id, station_complex_id, CAST(CAST(sum(1 - test_ind) AS BIGINT) AS INTEGER) AS train_hours,
+           CAST(CAST(sum(test_ind) AS BIGINT) AS INTEGER) AS test_hours
     FROM panel GROUP BY 1, 2
 ),
 err AS (

@@ -5,6 +5,6 @@ WITH cur AS (
         PARTITION BY station_complex_id, transit_timestamp, fare_class_category, payment_method
         ORDER BY exported_at DESC, export_row_id DESC) = 1
 )
-SELECT CAST(row_number() OVER (ORDER BY sum(coalesce(ridership, 0)) DESC, borough) AS INTEGER) AS rank,
-       borough, sum(coalesce(ridership, 0)) AS ridership
+SELECT CAST(row_number() OVER (ORDER BY CAST(sum(coalesce(ridership, 0)) AS BIGINT) DESC, borough) AS INTEGER) AS rank,
+       borough, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS ridership
 FROM cur WHERE borough IS NOT NULL GROUP BY borough

@@ -15,6 +15,6 @@ lab AS (
     FROM cur c LEFT JOIN first_period p ON p.date = CAST(c.transit_timestamp AS DATE)
 ),
 kept AS (SELECT * FROM lab WHERE period_id IS NOT NULL AND borough IS NOT NULL)
-SELECT period_id, label, borough, date, sum(coalesce(ridership, 0)) AS ridership FROM kept GROUP BY 1, 2, 3, 4
+SELECT period_id, label, borough, date, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS ridership FROM kept GROUP BY 1, 2, 3, 4
 UNION ALL
-SELECT period_id, label, 'total', date, sum(coalesce(ridership, 0)) FROM kept GROUP BY 1, 2, 4
+SELECT period_id, label, 'total', date, CAST(sum(coalesce(ridership, 0)) AS BIGINT) FROM kept GROUP BY 1, 2, 4

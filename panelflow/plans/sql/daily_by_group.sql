@@ -6,11 +6,11 @@ WITH cur AS (
         ORDER BY exported_at DESC, export_row_id DESC) = 1
 ),
 days AS (
-    SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date, sum(coalesce(ridership, 0)) AS daily
+    SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS daily
     FROM cur GROUP BY 1, 2
 ),
 means AS (
-    SELECT station_complex_id, count(*) AS observed_days, sum(daily) / count(*) AS m FROM days GROUP BY 1
+    SELECT station_complex_id, count(*) AS observed_days, CAST(sum(daily) AS BIGINT) / count(*) AS m FROM days GROUP BY 1
 ),
 weighted AS (SELECT m FROM means, range(observed_days)),
 edges AS (
@@ -36,5 +36,5 @@ kept AS (
     FROM cur c JOIN first_period p ON p.date = CAST(c.transit_timestamp AS DATE)
     JOIN groups g USING (station_complex_id)
 )
-SELECT period_id, label, quant_index, quant_label, date, sum(coalesce(ridership, 0)) AS ridership
+SELECT period_id, label, quant_index, quant_label, date, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS ridership
 FROM kept GROUP BY 1, 2, 3, 4, 5

@@ -16,7 +16,7 @@ lab AS (
 ),
 kept AS (SELECT * FROM lab WHERE period_id IS NOT NULL),
 totals AS (
-    SELECT station_complex_id, date, sum(coalesce(ridership, 0)) AS daily FROM kept GROUP BY 1, 2
+    SELECT station_complex_id, date, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS daily FROM kept GROUP BY 1, 2
 ),
 places AS (
     SELECT DISTINCT period_id, label, borough, station_complex_id, date FROM kept WHERE borough IS NOT NULL

@@ -7,5 +7,5 @@ WITH cur AS (
 )
 SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date,
        CAST(isodow(CAST(transit_timestamp AS DATE)) - 1 AS INTEGER) AS weekday,
-       sum(coalesce(ridership, 0)) AS daily_ridership, count(*) AS row_count
+       CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS daily_ridership, count(*) AS row_count
 FROM cur GROUP BY 1, 2

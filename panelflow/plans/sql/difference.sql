@@ -6,7 +6,7 @@ WITH cur AS (
         ORDER BY exported_at DESC, export_row_id DESC) = 1
 ),
 hr AS (
-    SELECT station_complex_id, transit_timestamp, sum(coalesce(ridership, 0)) AS ridership,
+    SELECT station_complex_id, transit_timestamp, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS ridership,
            arg_min(borough, export_row_id) FILTER (WHERE borough IS NOT NULL) AS borough
     FROM cur GROUP BY 1, 2
 ),

@@ -6,11 +6,11 @@ WITH cur AS (
         ORDER BY exported_at DESC, export_row_id DESC) = 1
 ),
 days AS (
-    SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date, sum(coalesce(ridership, 0)) AS daily
+    SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS daily
     FROM cur GROUP BY 1, 2
 ),
 means AS (
-    SELECT station_complex_id, count(*) AS observed_days, sum(daily) / count(*) AS m FROM days GROUP BY 1
+    SELECT station_complex_id, count(*) AS observed_days, CAST(sum(daily) AS BIGINT) / count(*) AS m FROM days GROUP BY 1
 ),
 weighted AS (SELECT m FROM means, range(observed_days)),
 edges AS (
@@ -25,7 +25,7 @@ groups AS (
 ),
 fare_days AS (
     SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date, fare_class_category,
-           sum(coalesce(ridership, 0)) AS daily_fare
+           CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS daily_fare
     FROM cur GROUP BY 1, 2, 3
 )
 SELECT c.export_row_id, c.station_complex_id, c.transit_timestamp, c.fare_class_category, c.ridership,

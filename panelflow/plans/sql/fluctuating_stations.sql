@@ -6,7 +6,7 @@ WITH cur AS (
         ORDER BY exported_at DESC, export_row_id DESC) = 1
 ),
 days AS (
-    SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date, sum(coalesce(ridership, 0)) AS daily_ridership
+    SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date, CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS daily_ridership
     FROM cur GROUP BY 1, 2
 ),
 shares AS (
@@ -21,8 +21,8 @@ share_iqr AS (
 ),
 balance AS (
     SELECT station_complex_id, strftime(date, '%Y-%U') AS week_year,
-           sum(daily_ridership) FILTER (WHERE isodow(date) <= 5) AS business,
-           sum(daily_ridership) FILTER (WHERE isodow(date) > 5) AS weekend
+           CAST(sum(daily_ridership) FILTER (WHERE isodow(date) <= 5) AS BIGINT) AS business,
+           CAST(sum(daily_ridership) FILTER (WHERE isodow(date) > 5) AS BIGINT) AS weekend
     FROM days GROUP BY 1, 2
 ),
 rel AS (

@@ -6,6 +6,6 @@ WITH cur AS (
         ORDER BY exported_at DESC, export_row_id DESC) = 1
 )
 SELECT station_complex_id, transit_timestamp,
-       sum(coalesce(ridership, 0)) AS ridership, sum(coalesce(transfers, 0)) AS transfers,
+       CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS ridership, CAST(sum(coalesce(transfers, 0)) AS BIGINT) AS transfers,
        arg_min(borough, export_row_id) FILTER (WHERE borough IS NOT NULL) AS borough
 FROM cur GROUP BY 1, 2

@@ -7,7 +7,7 @@ WITH cur AS (
 ),
 ph AS (
     SELECT p.period_id, p.start_date, p.end_date, p.test_days, c.station_complex_id, c.transit_timestamp,
-           sum(coalesce(c.ridership, 0)) AS ridership
+           CAST(sum(coalesce(c.ridership, 0)) AS BIGINT) AS ridership
     FROM cur c JOIN study_periods p ON CAST(c.transit_timestamp AS DATE) BETWEEN p.start_date AND p.end_date
     GROUP BY ALL
 ),

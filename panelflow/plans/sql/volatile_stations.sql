@@ -7,7 +7,7 @@ WITH cur AS (
 ),
 days AS (
     SELECT station_complex_id, CAST(transit_timestamp AS DATE) AS date,
-           sum(coalesce(ridership, 0)) AS daily_ridership
+           CAST(sum(coalesce(ridership, 0)) AS BIGINT) AS daily_ridership
     FROM cur GROUP BY 1, 2
 ),
 shares AS (
