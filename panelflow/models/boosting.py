@@ -79,9 +79,10 @@ class Booster:
                 hists = {id(small): hs, id(large): hl}
                 ln, rn = tree.add(0.0), tree.add(0.0)
                 tree.feature[node], tree.threshold[node], tree.left[node], tree.right[node] = f, t, ln, rn
-                for child, rows in ((ln, li), (rn, ri)):
-                    h = hists[id(rows)]
-                    frontier[child] = (rows, h, self._best_split(h, len(rows)))
+                pair = [hists[id(li)], hists[id(ri)]]
+                splits = self._best_splits(pair, [len(li), len(ri)])
+                frontier[ln] = (li, pair[0], splits[0])
+                frontier[rn] = (ri, pair[1], splits[1])
                 n_leaves += 1
             for node, (idx, _, _) in frontier.items():
                 v = self.rate * float(g[idx].mean()) if len(idx) else 0.0
@@ -99,19 +100,30 @@ class Booster:
         return sums, cnts
 
     def _best_split(self, hist, n_rows):
-        if n_rows < 2 * self.min_leaf:
-            return None
-        sums, cnts = hist
-        cl, nl = np.cumsum(sums, axis=1), np.cumsum(cnts, axis=1)
-        total, count = cl[:, -1:], nl[:, -1:]
+        return self._best_splits([hist], [n_rows])[0]
+
+    def _best_splits(self, hists, n_rows):
+        """Best (gain, feature, bin) of several nodes at once; None where no split is allowed."""
+        out = [None] * len(hists)
+        live = [i for i, n in enumerate(n_rows) if n >= 2 * self.min_leaf]
+        if not live:
+            return out
+        sums = np.stack([hists[i][0] for i in live])
+        cnts = np.stack([hists[i][1] for i in live])
+        cl, nl = np.cumsum(sums, axis=2), np.cumsum(cnts, axis=2)
+        total, count = cl[:, :, -1:], nl[:, :, -1:]
         cr, nr = total - cl, count - nl
         ok = (nl >= self.min_leaf) & (nr >= self.min_leaf)
         with np.errstate(divide="ignore", invalid="ignore"):
             gain = np.where(ok, cl**2 / nl + cr**2 / nr - total**2 / count, -np.inf)
-        f, t = np.unravel_index(np.argmax(gain), gain.shape)
-        if not np.isfinite(gain[f, t]):
-            return None
-        return float(gain[f, t]), int(f), int(t)
+        flat = gain.reshape(len(live), -1)
+        best = np.argmax(flat, axis=1)
+        width = gain.shape[2]
+        for k, i in enumerate(live):
+            g = flat[k, best[k]]
+            if np.isfinite(g):
+                out[i] = (float(g), int(best[k] // width), int(best[k] % width))
+        return out
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         xb = self._bin(np.atleast_2d(np.asarray(x, dtype=float)))
