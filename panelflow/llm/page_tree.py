@@ -52,6 +52,9 @@ class PageTree(HTMLParser):
         self.close()
         self.end_block()
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # line numbers are not needed
+
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
