@@ -66,7 +66,7 @@ def mix_schedule(
     Returns two tables:
 
     - documents: doc_id, copy, source, size (words), source_size, target
-    - pieces: slot, doc_id, copy, lap, first_word, end_word. Words first_word to
+    - pieces: slot, doc_id, copy, size, lap, first_word, end_word. Words first_word to
       end_word - 1 of a document stand in that slot. ``lap`` counts the repeats
       of the source.
 
@@ -128,6 +128,7 @@ def mix_schedule(
         F.coalesce("slot", F.lit(slots) + F.col("block")).alias("slot"),
         "doc_id",
         "copy",
+        "size",
         "lap",
         first.alias("first_word"),
         end.alias("end_word"),
@@ -149,12 +150,10 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     A document taken twice gives two rows; a document that is not taken, or has
     no words, gives none. Other columns are carried along unchanged.
     """
-    sizes, pieces = mix_schedule(docs, **options)
-    whole = sizes.select("doc_id", "copy", "size").join(pieces, ["doc_id", "copy"])
-    whole = whole.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "copy", "size", "first_word", "end_word")))
+    pieces = mix_schedule(docs, **options)[1].select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "copy", "size", "first_word", "end_word")))
     by_id = Window.partitionBy(docs["doc_id"]).orderBy(F.xxhash64(docs["text"]), docs["source"].asc_nulls_last())
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.row_number().over(by_id).alias("copy"))
-    taken = rows.join(whole, F.col("doc.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("copy") == F.col("_copy")))
+    taken = rows.join(pieces, F.col("doc.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("copy") == F.col("_copy")))
     text = F.when(F.expr("_end_word - _first_word = _size"), F.col("doc.text")).otherwise(
         cut_words(F.col("doc.text"), F.col("_first_word"), F.col("_end_word"))
     )
@@ -165,6 +164,7 @@ def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's size and target."""
     docs, pieces = mix_schedule(read_table(spark, folder, "documents"))
     taken = pieces.groupBy("doc_id", "copy").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
-    return docs.join(taken, ["doc_id", "copy"], "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    same = docs["doc_id"].eqNullSafe(taken["doc_id"]) & (docs["copy"] == taken["copy"])
+    return docs.join(taken, same, "left").select(
+        docs["doc_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )

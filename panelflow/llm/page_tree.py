@@ -35,6 +35,7 @@ BOILERPLATE_WORDS = frozenset(
     "sponsor sponsored subscribe tags toolbar top topbar widget widgets complementary".split()
 )
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+UNFINISHED_TAG = re.compile(r"</?[A-Za-z]")
 WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
@@ -49,6 +50,8 @@ class PageTree(HTMLParser):
         self.parts: list[str] = []
         self.hidden = self.links = self.linked = 0
         self.feed(html)
+        if UNFINISHED_TAG.match(self.rawdata):  # the page ends inside a tag
+            self.rawdata = ""
         self.close()
         self.end_block()
 
