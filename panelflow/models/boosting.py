@@ -1,9 +1,8 @@
 """Gradient-boosted regression trees for one lag-regression series.
 
 A compact squared-error booster (Friedman, 2001) with histogram splits and
-leaf-wise growth, sized for one hourly series per Spark task. Defaults follow
-common boosting-library defaults: 100 trees, learning rate 0.1, 31 leaves and
-at least 20 rows per leaf.
+leaf-wise growth, sized for one hourly series per Spark task. By default 100
+trees, learning rate 0.1, 31 leaves, at least 20 rows per leaf and 64 bins.
 """
 
 from __future__ import annotations
@@ -125,24 +124,49 @@ class Booster:
                 out[i] = (float(g), int(best[k] // width), int(best[k] % width))
         return out
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
+    def leaf_nodes(self, x: np.ndarray) -> np.ndarray:
+        """Leaf that each row reaches in each tree, one array row per tree."""
         xb = self._bin(np.atleast_2d(np.asarray(x, dtype=float)))
-        out = np.full(len(xb), self.base)
+        out = np.zeros((len(self.trees), len(xb)), dtype=np.int64)
         rows = np.arange(len(xb))
-        for tree in self.trees:
+        for node, tree in zip(out, self.trees, strict=True):
             feat, thr = np.asarray(tree.feature), np.asarray(tree.threshold)
             left, right = np.asarray(tree.left), np.asarray(tree.right)
-            node = np.zeros(len(xb), dtype=np.int64)
             while True:
                 f = feat[node]
                 inner = f >= 0
                 if not inner.any():
                     break
                 go = xb[rows, np.where(inner, f, 0)] <= thr[node]
-                node = np.where(inner, np.where(go, left[node], right[node]), node)
+                node[:] = np.where(inner, np.where(go, left[node], right[node]), node)
+        return out
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        leaves = self.leaf_nodes(x)
+        out = np.full(leaves.shape[1], self.base)
+        for node, tree in zip(leaves, self.trees, strict=True):
             out += np.asarray(tree.value)[node]
         return out
 
+    def predict_rolling(self, x: np.ndarray, new_x: np.ndarray, new_y: np.ndarray) -> np.ndarray:
+        """Predict rows that arrive one at a time; each then updates the leaves it falls into.
+
+        ``x`` are the rows the trees were grown on. The trees keep their splits. A
+        leaf's value stays the mean residual of its rows, the arrived ones included.
+        """
+        width = max(len(t.value) for t in self.trees)
+        values = np.array([t.value + [0.0] * (width - len(t.value)) for t in self.trees])
+        counts = np.array([np.bincount(nodes, minlength=width) for nodes in self.leaf_nodes(x)])
+        each = np.arange(len(self.trees))
+        out = np.empty(len(new_x))
+        for i, (nodes, actual) in enumerate(zip(self.leaf_nodes(new_x).T, new_y, strict=True)):
+            v = values[each, nodes]
+            upto = self.base + np.cumsum(v)
+            out[i] = upto[-1]
+            counts[each, nodes] += 1
+            values[each, nodes] += (self.rate * (actual - upto + v) - v) / counts[each, nodes]
+        return out
+
     def predict_one(self, x) -> float:
         """Prediction for a single feature row, walking the trees in plain Python."""
         xb = [bisect.bisect_right(e, v) for e, v in zip(self._edge_lists, x)]

@@ -8,6 +8,8 @@ whose length is bounded by the period.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +84,7 @@ def seasonal_naive_cv(panel: DataFrame, initial: float = 0.7) -> DataFrame:
         .withColumn("_d", d)
         .withColumn("_scale", F.try_divide(F.sum("_d").over(prior), F.count("_d").over(prior).cast("double")))
     )
-    n0 = F.floor(F.col("_n") * F.lit(initial))
+    n0 = F.floor(F.col("_n") * F.lit(Decimal(str(initial))))
     in_fold = is_train & (F.col("_i") >= n0) & (n0 >= 1)
     score = F.when(in_fold & (F.col("_scale") > 0), F.col("_d") / F.col("_scale"))
     return scored.groupBy("period_id", STATION).agg(

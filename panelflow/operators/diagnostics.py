@@ -128,7 +128,7 @@ def stationarity_report(panel: DataFrame) -> DataFrame:
     diff = F.col("p_diff") < 0.05
     return p.select(
         *KEYS, "p_level", "p_diff", level.alias("stationary_level"), diff.alias("stationary_diff"),
-        (~level & diff).alias("needs_differencing"),
+        F.when(level.isNotNull() & diff.isNotNull(), ~level & diff).alias("needs_differencing"),
     )
 
 

@@ -16,6 +16,7 @@ winner per panel with native aggregates, then refits each series once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -175,75 +176,52 @@ def model_rows(fits: DataFrame) -> DataFrame:
                                                          "status")
 
 
-def fold_mase(y: np.ndarray, origins: Sequence[int], horizon: int, forecast: Callable) -> list[float]:
-    """MASE of each expanding-window fold, scaled by the fold's own training data."""
-    scores = []
-    for o in origins:
-        train = y[:o]
-        if o <= SEASON + 1:
-            continue
-        scale = float(np.mean(np.abs(train[SEASON:] - train[:-SEASON])))
-        if scale <= 0:
-            continue
-        pred = forecast(train, horizon)
-        if pred is None:
-            continue
-        scores.append(float(np.mean(np.abs(y[o : o + horizon] - pred))) / scale)
-    return scores
-
-
-def fold_origins(n: int, initial: float, horizon: int, folds: int | None, step: int) -> list[int]:
-    """Training lengths of the expanding-window folds of an ``n``-hour training series.
-
-    The first fold trains on ``floor(initial * n)`` hours; later folds grow by
-    ``step`` hours, or, when ``folds`` is given, are spread evenly so that the
-    last one ends ``horizon`` hours before the end of training.
+def fold_scores(y: np.ndarray, window: int, initial: float, n_trees: int) -> np.ndarray:
+    """Scaled error of every expanding-window fold: one per hour after the first ``initial`` share.
+
+    The trees are grown once, on the first share. Each later hour is predicted
+    from all hours before it, then joins the training data by updating the leaves.
+    A fold is scaled by the seasonal differences of its own training hours and
+    left out where these are all zero. If the first share is shorter than the
+    window, the mean so far is the prediction.
     """
-    n0 = int(np.floor(initial * n))
-    last = n - horizon
-    if n0 < 1 or last < n0:
-        return []
-    if folds is None:
-        return list(range(n0, last + 1, step))
-    if folds == 1:
-        return [n0]
-    return sorted({int(round(n0 + i * (last - n0) / (folds - 1))) for i in range(folds)})
-
-
-def _cv_series(pdf: pd.DataFrame, initial: float, step: int, horizon: int, n_trees: int,
-               folds: int | None) -> pd.DataFrame:
-    pdf = pdf.sort_values(TS)
-    window = int(pdf["candidate"].iloc[0])
-    y = pdf.loc[pdf["test_ind"] == 0, Y].to_numpy(dtype=float)
-    origins = fold_origins(len(y), initial, horizon, folds, step)
+    n0 = int(len(y) * Decimal(str(initial)))
+    if n0 < 1 or n0 >= len(y):
+        return np.empty(0)
+    origins = np.arange(n0, len(y))
+    if n0 > window:
+        x, t = lag_matrix(y, window)
+        known = n0 - window
+        predicted = Booster(n_trees=n_trees).fit(x[:known], t[:known]).predict_rolling(x[:known], x[known:], t[known:])
+    else:
+        predicted = np.cumsum(y)[origins - 1] / origins
+    seasonal = np.concatenate([np.zeros(min(SEASON, len(y)) + 1), np.cumsum(np.abs(y[SEASON:] - y[:-SEASON]))])
+    scale = seasonal[origins] / np.maximum(origins - SEASON, 1)
+    scored = scale > 0
+    return np.abs(y[origins] - predicted)[scored] / scale[scored]
 
-    def forecast(train, h):
-        if len(train) <= window + 40 or np.all(train == train[0]):
-            return None
-        x, t = lag_matrix(train, window)
-        return recursive_forecast(Booster(n_trees=n_trees).fit(x, t), train, window, h)
 
-    scores = fold_mase(y, origins, horizon, forecast)
+def _cv_series(pdf: pd.DataFrame, initial: float, n_trees: int) -> pd.DataFrame:
+    pdf = pdf.sort_values(TS)
+    window = int(pdf["candidate"].iloc[0])
+    scores = fold_scores(pdf.loc[pdf["test_ind"] == 0, Y].to_numpy(dtype=float), window, initial, n_trees)
     return pd.DataFrame({"period_id": [int(pdf["period_id"].iloc[0])], STATION: [pdf[STATION].iloc[0]],
                          "candidate": [window], "folds": [len(scores)],
-                         "mean_mase": [float(np.mean(scores)) if scores else None]})
+                         "mean_mase": [float(np.mean(scores)) if len(scores) else None]})
 
 
-def tune_windows(panel: DataFrame, grid: Sequence[int] = WINDOW_GRID, initial: float = 0.7, step: int = 1,
-                 horizon: int = 1, n_trees: int = 100, folds: int | None = None,
+def tune_windows(panel: DataFrame, grid: Sequence[int] = WINDOW_GRID, initial: float = 0.7, n_trees: int = 100,
                  partitions: int | None = None) -> DataFrame:
-    """Per (series, window): mean fold MASE of the recursive tree forecast.
+    """Per (series, window): mean scaled error of the tree forecast over all expanding-window folds.
 
-    With the defaults every training hour after the first 70% is scored one
-    step ahead (one fold per hour); ``folds`` caps the count by spreading the
-    origins evenly, which bounds the number of fits per series.
+    Every training hour after the first ``initial`` share is one fold, scored one step ahead.
     """
     cands = F.explode(F.array(*[F.lit(int(g)) for g in grid])).alias("candidate")
     src = panel.select(*KEYS, TS, Y, "test_ind", cands)
     if partitions:
         src = src.repartition(partitions, *KEYS, "candidate")
     scored = src.groupBy(*KEYS, "candidate").applyInPandas(
-        lambda pdf: _cv_series(pdf, initial, step, horizon, n_trees, folds),
+        lambda pdf: _cv_series(pdf, initial, n_trees),
         f"period_id bigint, {STATION} string, candidate int, folds int, mean_mase double",
     )
     return scored

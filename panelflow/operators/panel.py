@@ -9,6 +9,8 @@ of the period, so all series of a period share their train and test hours).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,7 +89,7 @@ def expanding_folds(horizon: DataFrame, initial: float = 0.7, step: int = 1, hor
     scored on the next ``horizon_hours``, while those are still training.
     """
     n = F.col("train_hours")
-    n0 = F.floor(n * F.lit(initial)).cast("int")
+    n0 = F.floor(n * F.lit(Decimal(str(initial)))).cast("int")
     last = n - n0 - F.lit(horizon_hours)
     folds = horizon.filter((n0 >= 1) & (last >= 0)).select(
         "period_id", "start_date", n0.alias("_n0"),

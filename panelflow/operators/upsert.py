@@ -46,12 +46,17 @@ def merged_labels(spark: SparkSession, path: str) -> DataFrame | None:
     return log.select(F.explode("batches").alias("label")).distinct()
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame | None:
-    """The curated table: for every transit day, its rows from the latest committed run."""
+def read_curated(spark: SparkSession, path: str, only: list | None = None) -> DataFrame | None:
+    """The curated table: for every transit day, its rows from the latest committed run.
+
+    ``only`` lists the transit days to open; the folders of other days are not read.
+    """
     log = read_log(spark, path)
     if log is None:
         return None
     days = log.select("seq", "run_dir", F.explode("days").alias(DAY))
+    if only is not None:
+        days = days.filter(F.col(DAY).isin(only))
     latest = days.groupBy(DAY).agg(F.max_by("run_dir", "seq").alias("run_dir"))
     paths = [f"{path}/{r.run_dir}/{DAY}={r[DAY]}" for r in latest.collect()]
     if not paths:
@@ -68,17 +73,15 @@ def merge_rows(spark: SparkSession, rows: DataFrame, path: str, labels: list[str
     """
     log = read_log(spark, path)
     touched = sorted(r[0] for r in rows.select(F.to_date(TS).alias(DAY)).distinct().collect())
-    current = read_curated(spark, path)
+    current = read_curated(spark, path, touched)
     if current is not None:
-        existing = current.filter(F.to_date(TS).isin(touched))
-        rows = existing.unionByName(rows.select(*current.columns))
+        rows = current.unionByName(rows.select(*current.columns))
     seq = 0 if log is None else int(log.agg(F.max("seq")).first()[0]) + 1
     run_dir = f"run={seq:08d}-{uuid.uuid4().hex[:12]}"
-    # Range-partition on time first: the dedup window accepts this layout, and
-    # each task then holds a run of consecutive days, so the day-partitioned
-    # write makes about one file per task and day boundary.
-    ranged = rows.repartitionByRange(TS, *[c for c in CELL_KEYS if c != TS])
-    merged = latest_per_key(ranged).withColumn(DAY, F.to_date(TS))
+    # Reduce to one row per cell first, so that a cell published many times ships one
+    # row per task. Then range-partition on time: each task holds a run of consecutive
+    # days, and the write makes about one file per task and day boundary.
+    merged = latest_per_key(rows).repartitionByRange(TS, *[c for c in CELL_KEYS if c != TS]).withColumn(DAY, F.to_date(TS))
     merged.write.mode("errorifexists").partitionBy(DAY).parquet(f"{path}/{run_dir}")
     entry = spark.createDataFrame(
         [(seq, run_dir, [str(b) for b in labels], touched)],

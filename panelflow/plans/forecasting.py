@@ -16,11 +16,6 @@ from panelflow.session import checkpoint_root
 from panelflow.sources import tables
 from panelflow.spec import STATION
 
-# Expanding-window folds of the tuned search: evenly spread origins in the last
-# 30% of training, each scored on a day-ahead recursive forecast.
-TUNING_FOLDS = 3
-TUNING_HORIZON = 24
-
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return window_panel(current(spark, folder), tables.study_periods(spark, folder))
@@ -79,7 +74,7 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tuned(panel: DataFrame, membership: DataFrame, panel_keys: list[str], partitions: int):
     """Winning window per panel, checkpointed: the search runs once for all its consumers."""
-    scores = fc.tune_windows(panel, folds=TUNING_FOLDS, horizon=TUNING_HORIZON, partitions=partitions)
+    scores = fc.tune_windows(panel, partitions=partitions)
     checkpoint_root(panel.sparkSession)
     return fc.choose_window(scores, membership, panel_keys).checkpoint(eager=True)
 

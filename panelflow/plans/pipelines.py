@@ -23,6 +23,15 @@ def upsert_ridership_batches(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.read_curated(spark, path).select(*CURATED_COLUMNS)
 
 
+def _stream_files(spark: SparkSession, folder: str, table: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files, be the table one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{folder}/{table}", "*.parquet"
+    return folder, table
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -32,8 +41,8 @@ def _await(query) -> None:
 def streaming_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the export line files of ``folder`` through the ingest; return the typed rows."""
     out = fresh_dir(spark, "stream-ingest")
-    _await(export_ingest.start_export_ingest(spark, folder, f"{out}/table", f"{out}/checkpoint",
-                                             pattern="export_lines.parquet"))
+    source, pattern = _stream_files(spark, folder, "export_lines.parquet")
+    _await(export_ingest.start_export_ingest(spark, source, f"{out}/table", f"{out}/checkpoint", pattern=pattern))
     return export_ingest.typed_rows(spark, f"{out}/table")
 
 
@@ -41,6 +50,6 @@ def streaming_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the ridership rows of ``folder`` into station-hour totals; return the current totals."""
     out = fresh_dir(spark, "stream-rollup")
     schema = tables.ridership(spark, folder).schema
-    _await(hourly_rollup.start_hourly_rollup(spark, folder, f"{out}/table", f"{out}/checkpoint", schema,
-                                             pattern="ridership_hourly.parquet"))
+    source, pattern = _stream_files(spark, folder, "ridership_hourly.parquet")
+    _await(hourly_rollup.start_hourly_rollup(spark, source, f"{out}/table", f"{out}/checkpoint", schema, pattern=pattern))
     return hourly_rollup.current_totals(spark, f"{out}/table")

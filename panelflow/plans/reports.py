@@ -10,7 +10,7 @@ from panelflow.operators.rollup import daily_station_totals as station_day_table
 from panelflow.operators.rollup import hourly_rollup as rollup_hours
 from panelflow.operators.rollup import mean_daily_ridership as station_means
 from panelflow.plans.common import current
-from panelflow.session import checkpoint_root
+from panelflow.session import checkpoint_root, write_and_read
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS
 
@@ -60,8 +60,8 @@ def quantile_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_ridership(spark: SparkSession, folder: str) -> DataFrame:
-    """Current rows with calendar parts, daily totals and quartile groups."""
-    return enrich.enrich_ridership(current(spark, folder))
+    """Write the current rows with calendar parts, daily totals and quartile groups as a table; return it."""
+    return write_and_read(enrich.enrich_ridership(current(spark, folder)), "enriched")
 
 
 def station_directory(spark: SparkSession, folder: str) -> DataFrame:

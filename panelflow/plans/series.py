@@ -9,7 +9,7 @@ from panelflow.functions.calendar import add_hours, day_start
 from panelflow.operators import baseline, densify, panel
 from panelflow.operators.rollup import hourly_rollup
 from panelflow.plans.common import current
-from panelflow.session import checkpoint_root
+from panelflow.session import checkpoint_root, write_and_read
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS, Y
 
@@ -40,10 +40,9 @@ def lag_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_forecast_panel(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense series per study period and station, flagged into train and test hours."""
-    return panel.series_panel(current(spark, folder), _periods(spark, folder)).select(
-        "period_id", STATION, TS, Y, "test_ind"
-    )
+    """Write the dense series per study period and station, flagged into train and test hours, as a table; return it."""
+    flagged = panel.series_panel(current(spark, folder), _periods(spark, folder))
+    return write_and_read(flagged.select("period_id", STATION, TS, Y, "test_ind"), "forecast-panel")
 
 
 def window_panel(spark: SparkSession, folder: str) -> DataFrame:

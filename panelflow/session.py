@@ -33,6 +33,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/panelflow/{name}-{uuid.uuid4().hex}"
 
 
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in a fresh folder below the checkpoint root and read it back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only after counting it under ``max_rows``.
 

@@ -39,10 +39,34 @@ def test_seasonal_models_beat_a_constant_forecast():
     assert np.mean(np.abs(trees - test)) < 0.5 * constant
 
 
-def test_fold_origins():
-    assert fc.fold_origins(10, 0.7, 1, None, 1) == [7, 8, 9]
-    assert fc.fold_origins(100, 0.7, 24, 3, 1) == [70, 73, 76]
-    assert fc.fold_origins(10, 0.7, 5, None, 1) == []
+@pytest.mark.parametrize("window", [2, 48, 200])
+def test_every_hour_after_the_first_share_is_a_fold(window):
+    y = _daily_cycle(240)
+    assert len(fc.fold_scores(y, window, 0.7, 10)) == 240 - 168
+
+
+def test_growing_leaves_predict_like_refitted_trees():
+    y = _daily_cycle(900)
+    x, t = lag_matrix(y, 24)
+    rolled = Booster().fit(x[:600], t[:600]).predict_rolling(x[:600], x[600:], t[600:])
+    refitted = Booster().fit(x, t).predict(x[600:])
+    assert np.mean(np.abs(rolled - t[600:])) < 0.4 * np.std(t)
+    assert np.corrcoef(rolled, refitted)[0, 1] > 0.95
+
+
+def test_arima_orders_do_not_depend_on_the_scale_of_a_series():
+    rng = np.random.default_rng(5)
+    for seed in range(3):
+        y = _daily_cycle(700, seed) + rng.normal(0, 3, 700)
+        a, b = ar.auto_arima(y, s=24), ar.auto_arima(y / 10_000, s=24)
+        assert (a.order, a.seasonal) == (b.order, b.seasonal)
+
+
+def test_candidates_are_fitted_on_the_same_rows():
+    y = _daily_cycle(700)
+    fits = [ar.fit_order(y, *o, 24, None, 48) for o in [(1, 0, 1, 0, 0, 0), (2, 0, 2, 2, 0, 2), (12, 0, 0, 1, 0, 0)]]
+    assert len({f.start for f in fits if f}) == 1
+    assert np.isnan(ar.fitted_values(fits[0])[: fits[0].start]).all()
 
 
 def test_degenerate_series_get_a_status_not_a_failure(spark):
