@@ -8,6 +8,7 @@ trees, learning rate 0.1, 31 leaves, at least 20 rows per leaf and 64 bins.
 from __future__ import annotations
 
 import bisect
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -45,7 +46,7 @@ class Booster:
         y = np.asarray(y, dtype=float)
         n, nf = x.shape
         qs = np.linspace(0, 1, self.bins + 1)[1:-1]
-        self.edges = [np.unique(np.quantile(x[:, f], qs)) for f in range(nf)]
+        self.edges = [bin_edges(x[:, f], qs) for f in range(nf)]
         xb = self._bin(x)
         width = self.bins
         offsets = np.arange(nf) * width
@@ -183,18 +184,35 @@ class Booster:
         self._flat = [(t.feature, t.threshold, t.left, t.right, t.value) for t in self.trees]
 
 
-def lag_matrix(y: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows t >= window: features y[t-1..t-window] (most recent first), target y[t]."""
-    n = len(y)
-    x = np.column_stack([y[window - k : n - k] for k in range(1, window + 1)])
-    return x, y[window:]
+def bin_edges(x: np.ndarray, qs: np.ndarray) -> np.ndarray:
+    """Edges near the quantiles ``qs``, each halfway between two neighbouring values.
 
+    A forecast that feeds on earlier ones then stays in the bin of the value it is close to.
+    """
+    values = np.unique(x)
+    upper = np.unique(np.searchsorted(values, np.quantile(x, qs)).clip(0, len(values) - 1))
+    upper = upper[upper > 0]
+    return (values[upper - 1] + values[upper]) / 2
 
-def recursive_forecast(model: Booster, history: np.ndarray, window: int, steps: int) -> np.ndarray:
+
+def as_lags(lags: int | Sequence[int]) -> list[int]:
+    """The lags themselves; a number stands for all lags from 1 to it."""
+    return list(range(1, lags + 1)) if isinstance(lags, int) else list(lags)
+
+
+def lag_matrix(y: np.ndarray, lags: int | Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """One row per hour t that has all lags before it: features y[t - lag] in the order of ``lags``, target y[t]."""
+    lags, n = as_lags(lags), len(y)
+    first = max(lags)
+    return np.column_stack([y[first - k : n - k] for k in lags]), y[first:]
+
+
+def recursive_forecast(model: Booster, history: np.ndarray, lags: int | Sequence[int], steps: int) -> np.ndarray:
     """Forecast ``steps`` hours ahead, feeding each prediction into the next lags."""
-    buf = [float(v) for v in history[-window:]]
+    lags = as_lags(lags)
+    buf = [float(v) for v in history[-max(lags) :]]
     out = np.empty(steps)
     for s in range(steps):
-        out[s] = model.predict_one(buf[: -window - 1 : -1])
+        out[s] = model.predict_one([buf[-k] for k in lags])
         buf.append(out[s])
     return out

@@ -4,9 +4,9 @@ A forecast job groups the panel by series (period, station) and fits the
 series' model inside its task with ``applyInPandas``. One grouped pass emits
 both the forecast rows and one model row per series (``kind`` tells them
 apart), so consumers of either never refit. Forecasts are rounded half to
-even once, after any recursion; negative forecasts are kept. A series that
-cannot be fitted (constant, all zero, too short) yields NULL predictions and a
-``status`` instead of failing the job.
+even once, after any recursion; negative forecasts are kept. A series whose
+model cannot be fitted (constant, or too short) is forecast by its training
+mean, and ``status`` says so; without training hours predictions are NULL.
 
 Tuning sends each (series, candidate) pair to its own group by exploding the
 candidate list, scores expanding-window folds inside the task, picks one
@@ -20,11 +20,12 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.models import arima as ar
-from panelflow.models.boosting import Booster, lag_matrix, recursive_forecast
+from panelflow.functions.calendar import add_hours
+from panelflow.models.boosting import Booster, as_lags, lag_matrix, recursive_forecast
 from panelflow.spec import STATION, TS, Y
 
 SEASON = 24
@@ -36,6 +37,8 @@ OUT_SCHEMA = (
 )
 # Lag windows searched by the tuned tree forecaster, in order of preference on ties.
 WINDOW_GRID = (2, 4, 6, 8, 10, 24, 36, 48)
+# The latest hours, and the same hour of each of the last seven days.
+WEEKLY_LAGS = (1, 2, 3, 24, 48, 72, 96, 120, 144, 168)
 
 
 class ModelSpec:
@@ -69,30 +72,32 @@ def arima_spec(seasonal: bool, stationary: bool = True, d: int = 1, big_d: int =
     return ModelSpec("sarima" if seasonal else "arima", fit, lambda f, n: ar.forecast(f, n), ar.fitted_values)
 
 
-def boosted_spec(window: int = 5, n_trees: int = 100) -> ModelSpec:
-    """Recursive lag-regression with boosted trees on the last ``window`` hours."""
+def boosted_spec(lags: int | Sequence[int] = 5, n_trees: int = 100) -> ModelSpec:
+    """Recursive lag-regression with boosted trees on earlier hours: the last ``lags`` ones, or those listed.
+
+    Lags longer than half of a series are left out for it.
+    """
 
     def fit(y):
-        if len(y) <= window + 40:
+        usable = [k for k in as_lags(lags) if 2 * k <= len(y)]
+        if not usable:
             return None, {}
-        x, t = lag_matrix(y, window)
-        model = Booster(n_trees=n_trees).fit(x, t)
-        return (model, y), {"orders": {}, "coefficients": [], "aic": None,
-                            "params": {"window_length": str(window), "n_trees": str(n_trees)}}
+        model = Booster(n_trees=n_trees).fit(*lag_matrix(y, usable))
+        return (model, y, usable), {"orders": {}, "coefficients": [], "aic": None,
+                                    "params": {"window_length": str(max(usable)), "n_trees": str(n_trees)}}
 
     def predict(state, n):
-        model, y = state
-        return recursive_forecast(model, y, window, n)
+        return recursive_forecast(*state, n)
 
     def fitted(state):
-        model, y = state
-        x, _ = lag_matrix(y, window)
-        return np.concatenate([np.full(window, np.nan), model.predict(x)])
+        model, y, usable = state
+        x, _ = lag_matrix(y, usable)
+        return np.concatenate([np.full(max(usable), np.nan), model.predict(x)])
 
     return ModelSpec("boosted_trees", fit, predict, fitted)
 
 
-def _fit_series(pdf: pd.DataFrame, spec) -> pd.DataFrame:
+def _fit_series(pdf: pd.DataFrame, spec, with_fitted: bool) -> pd.DataFrame:
     pdf = pdf.sort_values(TS)
     if not isinstance(spec, ModelSpec):
         spec = spec(pdf)
@@ -101,8 +106,8 @@ def _fit_series(pdf: pd.DataFrame, spec) -> pd.DataFrame:
     test = pdf[pdf["test_ind"] == 1]
     y = train[Y].to_numpy(dtype=float)
     status, state, info = "ok", None, {}
-    if len(y) < 2 * SEASON:
-        status = "too_short"
+    if not len(y):
+        status = "no_training_hours"
     elif np.all(y == y[0]):
         status = "constant"
     else:
@@ -120,6 +125,11 @@ def _fit_series(pdf: pd.DataFrame, spec) -> pd.DataFrame:
             fv = spec.fitted(state)
             if fv is not None:
                 fitted[-len(fv):] = fv[-len(train):]
+        preds = np.where(np.isfinite(preds), preds, y.mean())
+    elif len(y):
+        preds[:] = fitted[:] = y.mean()
+    if not with_fitted:
+        train, fitted = train[:0], fitted[:0]
     nt, nr = len(test), len(train)
     total = nt + nr + 1
     none = [None] * total
@@ -144,8 +154,9 @@ def _fit_series(pdf: pd.DataFrame, spec) -> pd.DataFrame:
     return out
 
 
-def fit_panel(panel: DataFrame, spec, partitions: int | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """One grouped pass over the panel: forecasts, fitted values and model rows.
+def fit_panel(panel: DataFrame, spec, partitions: int | None = None, extra_keys: Sequence[str] = (),
+              with_fitted: bool = False) -> DataFrame:
+    """One grouped pass over the panel: forecasts, model rows and, on request, fitted values of the training hours.
 
     ``spec`` is a ModelSpec, or a function of the group's rows returning one
     (for settings carried in ``extra_keys`` columns, such as a tuned window).
@@ -156,7 +167,7 @@ def fit_panel(panel: DataFrame, spec, partitions: int | None = None, extra_keys:
     src = panel.select(*keys, TS, Y, "test_ind")
     if partitions:
         src = src.repartition(partitions, *keys)
-    return src.groupBy(*keys).applyInPandas(lambda pdf: _fit_series(pdf, spec), OUT_SCHEMA)
+    return src.groupBy(*keys).applyInPandas(lambda pdf: _fit_series(pdf, spec, with_fitted), OUT_SCHEMA)
 
 
 def tuned_boosted_spec(pdf: pd.DataFrame) -> ModelSpec:
@@ -171,6 +182,16 @@ def forecasts(fits: DataFrame) -> DataFrame:
     )
 
 
+def forecast_ahead(panel: DataFrame, spec: ModelSpec, steps: int, partitions: int) -> DataFrame:
+    """Learn from every hour of each series and forecast the ``steps`` hours after its last one."""
+    ends = panel.groupBy(*KEYS).agg(F.max(TS).alias("_end"))
+    ahead = ends.select(*KEYS, F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("_step"), "_end").select(
+        *KEYS, add_hours("_end", F.col("_step")).alias(TS), F.lit(None).cast("long").alias(Y), F.lit(1).alias("test_ind")
+    )
+    known = panel.select(*KEYS, TS, Y, F.lit(0).alias("test_ind"))
+    return forecasts(fit_panel(known.unionByName(ahead), spec, partitions)).select(*KEYS, TS, "step", "prediction")
+
+
 def model_rows(fits: DataFrame) -> DataFrame:
     return fits.filter(F.col("kind") == "model").select(*KEYS, "model", "orders", "coefficients", "aic", "params",
                                                          "status")
@@ -204,7 +225,10 @@ def fold_scores(y: np.ndarray, window: int, initial: float, n_trees: int) -> np.
 def _cv_series(pdf: pd.DataFrame, initial: float, n_trees: int) -> pd.DataFrame:
     pdf = pdf.sort_values(TS)
     window = int(pdf["candidate"].iloc[0])
-    scores = fold_scores(pdf.loc[pdf["test_ind"] == 0, Y].to_numpy(dtype=float), window, initial, n_trees)
+    y = pdf.loc[pdf["test_ind"] == 0, Y].to_numpy(dtype=float)
+    if window >= int(len(y) * Decimal(str(initial))):
+        return pd.DataFrame({"period_id": [], STATION: [], "candidate": [], "folds": [], "mean_mase": []})
+    scores = fold_scores(y, window, initial, n_trees)
     return pd.DataFrame({"period_id": [int(pdf["period_id"].iloc[0])], STATION: [pdf[STATION].iloc[0]],
                          "candidate": [window], "folds": [len(scores)],
                          "mean_mase": [float(np.mean(scores)) if len(scores) else None]})
@@ -215,6 +239,7 @@ def tune_windows(panel: DataFrame, grid: Sequence[int] = WINDOW_GRID, initial: f
     """Per (series, window): mean scaled error of the tree forecast over all expanding-window folds.
 
     Every training hour after the first ``initial`` share is one fold, scored one step ahead.
+    A window needs fewer hours than the first fold trains on.
     """
     cands = F.explode(F.array(*[F.lit(int(g)) for g in grid])).alias("candidate")
     src = panel.select(*KEYS, TS, Y, "test_ind", cands)
@@ -227,13 +252,50 @@ def tune_windows(panel: DataFrame, grid: Sequence[int] = WINDOW_GRID, initial: f
     return scored
 
 
-def choose_window(scores: DataFrame, membership: DataFrame, panel_keys: Sequence[str],
-                  grid: Sequence[int] = WINDOW_GRID) -> DataFrame:
-    """The window with the lowest mean MASE per panel; ties to the earlier grid entry."""
-    order = F.array_position(F.array(*[F.lit(int(g)) for g in grid]), F.col("candidate"))
-    per = scores.join(membership, KEYS).groupBy(*panel_keys, "candidate").agg(F.avg("mean_mase").alias("score"))
-    best = per.filter(F.col("score").isNotNull()).groupBy(*panel_keys).agg(
-        F.min_by("candidate", F.struct(F.col("score"), order)).alias("window_length"),
-        F.min("score").alias("cv_mase"),
+def window_scores(scores: DataFrame, membership: DataFrame, panel_keys: Sequence[str]) -> DataFrame:
+    """Per panel and window: number and mean of the scores of all its series and folds.
+
+    ``chosen`` marks the window with the lowest mean; ties go to the shorter one.
+    """
+    per = scores.join(membership, KEYS).groupBy(*panel_keys, F.col("candidate").alias("window_length")).agg(
+        F.sum("folds").alias("scores"),
+        F.try_divide(F.sum(F.col("mean_mase") * F.col("folds")), F.sum("folds")).alias("mean_mase"),
+    )
+    best = Window.partitionBy(*panel_keys).orderBy(F.col("mean_mase").asc_nulls_last(), "window_length")
+    return per.withColumn("chosen", F.row_number().over(best) == 1)
+
+
+def choose_window(scores: DataFrame, membership: DataFrame, panel_keys: Sequence[str]) -> DataFrame:
+    """The chosen window of every panel and its mean score; the shortest window where none could be tried."""
+    best = window_scores(scores, membership, panel_keys).filter("chosen")
+    return membership.select(*panel_keys).distinct().join(best, list(panel_keys), "left").select(
+        *panel_keys, F.coalesce("window_length", F.lit(min(WINDOW_GRID))).alias("window_length"),
+        F.col("mean_mase").alias("cv_mase"),
+    )
+
+
+def _order_rows(pdf: pd.DataFrame, seasonal: bool) -> pd.DataFrame:
+    y = pdf.sort_values(TS).loc[lambda d: d["test_ind"] == 0, Y].to_numpy(dtype=np.int64)
+    orders = [None] * 6
+    if len(y):
+        # Counts divided by their common factor, so that a scaled series is judged on identical numbers.
+        y = y / max(np.gcd.reduce(y), 1)
+        _, info = (None, {}) if np.all(y == y[0]) else arima_spec(seasonal).fit(y)
+        chosen = info.get("orders", {})
+        orders = [chosen.get(name, 0) for name in ("p", "d", "q", "P", "D", "Q")]
+    names = ["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q"]
+    row = {"period_id": pdf["period_id"].iloc[0], STATION: pdf[STATION].iloc[0], "model": "sarima" if seasonal else "arima",
+           **dict(zip(names, orders, strict=True)), "season": SEASON if seasonal else 1}
+    return pd.DataFrame([row]).astype({name: "Int32" for name in names})
+
+
+def arima_orders(panel: DataFrame, seasonal: bool, partitions: int) -> DataFrame:
+    """Orders with the lowest AIC for the training hours of every series.
+
+    A constant series has orders 0, one without training hours has none.
+    """
+    return panel.select(*KEYS, TS, Y, "test_ind").repartition(partitions, *KEYS).groupBy(*KEYS).applyInPandas(
+        lambda pdf: _order_rows(pdf, seasonal),
+        f"period_id bigint, {STATION} string, model string, p int, d int, q int, seasonal_p int, seasonal_d int, "
+        "seasonal_q int, season int",
     )
-    return best

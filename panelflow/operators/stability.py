@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelflow.functions.calendar import is_business_day, week_year, weekday
+from panelflow.functions.calendar import is_business_day, week_year, weekday, weekday_name
 from panelflow.spec import STATION
 
 
@@ -49,6 +49,25 @@ def grouped_iqr(df: DataFrame, keys, value: str, exact: bool = True, accuracy: i
     )
 
 
+def outlier_days(daily: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Days of ``daily`` (period_id, label, borough, date, ridership) out of line for their weekday.
+
+    A day is listed if it lies more than ``reach`` interquartile ranges outside the
+    quartiles of its period, borough and weekday. These groups hold at most one row
+    per week of a period.
+    """
+    days = daily.withColumn("weekday_name", weekday_name("date"))
+    keys = ["period_id", "borough", "weekday_name"]
+    margin = reach * F.col("iqr")
+    direction = F.when(F.col("ridership") < F.col("lower") - margin, "low").when(F.col("ridership") > F.col("upper") + margin, "high")
+    return (
+        days.join(grouped_iqr(days, keys, "ridership"), keys)
+        .withColumn("direction", direction)
+        .filter("direction IS NOT NULL")
+        .select("period_id", "label", "borough", "date", "weekday_name", "ridership", "lower", "upper", "direction")
+    )
+
+
 def weekend_balance(daily: DataFrame) -> DataFrame:
     """Business-day and weekend totals per station and Sunday-started week.
 

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.operators import baseline, enrich
+from panelflow.functions.calendar import day_start, is_business_day
+from panelflow.operators import baseline, clusters, enrich
 from panelflow.operators import forecast as fc
 from panelflow.operators import stability as st
-from panelflow.operators.panel import window_panel
+from panelflow.operators.panel import PERIOD, test_start, window_panel
 from panelflow.operators.rollup import daily_station_totals
 from panelflow.operators.sampling import stratified_sample as draw
 from panelflow.plans.common import current
-from panelflow.session import checkpoint_root
+from panelflow.session import checkpoint_root, write_and_read
 from panelflow.sources import tables
-from panelflow.spec import STATION
+from panelflow.spec import STATION, TS
 
 
 def _panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +29,8 @@ def _shared(df: DataFrame) -> DataFrame:
 
 
 def _partitions(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism, 1) * 2
+    """Tasks for one model per series: twice the cores, or the session's shuffle partitions if those are more."""
+    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def series_mase(forecast: DataFrame, panel: DataFrame, prediction: str = "prediction") -> DataFrame:
@@ -63,13 +65,18 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per fitted series model: orders, coefficients, AIC and settings."""
+    """One row per fitted series model: orders, coefficients, AIC and tuned settings."""
     panel = _shared(_panel(spark, folder))
-    parts = [
-        fc.model_rows(fc.fit_panel(panel, spec, partitions=_partitions(spark)))
-        for spec in (fc.arima_spec(seasonal=False), fc.arima_spec(seasonal=True), fc.boosted_spec(5))
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    parts = _partitions(spark)
+    arima, sarima = (fc.model_rows(fc.fit_panel(panel, fc.arima_spec(seasonal), parts)) for seasonal in (False, True))
+    return arima.unionByName(sarima).unionByName(fc.model_rows(_tuned_fits(panel, parts)))
+
+
+def model_summary_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """ARIMA and seasonal ARIMA orders with the lowest AIC per study period and station."""
+    panel = _shared(_panel(spark, folder))
+    parts = _partitions(spark)
+    return fc.arima_orders(panel, False, parts).unionByName(fc.arima_orders(panel, True, parts))
 
 
 def _tuned(panel: DataFrame, membership: DataFrame, panel_keys: list[str], partitions: int):
@@ -79,15 +86,22 @@ def _tuned(panel: DataFrame, membership: DataFrame, panel_keys: list[str], parti
     return fc.choose_window(scores, membership, panel_keys).checkpoint(eager=True)
 
 
+def _tuned_fits(panel: DataFrame, parts: int) -> DataFrame:
+    """Tree models of all series, with one lag window per study period chosen by fold MASE."""
+    winners = _tuned(panel, panel.select("period_id", STATION).distinct(), ["period_id"], parts)
+    return fc.fit_panel(panel.join(winners, "period_id"), fc.tuned_boosted_spec, parts, extra_keys=["window_length"])
+
+
 def tuned_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree forecasts with the lag window chosen per study period by fold MASE."""
+    return fc.forecasts(_tuned_fits(_shared(_panel(spark, folder)), _partitions(spark)))
+
+
+def tuned_forecast_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold MASE of every candidate lag window per study period, with the chosen one marked."""
     panel = _shared(_panel(spark, folder))
-    parts = _partitions(spark)
-    members = panel.select("period_id", STATION).distinct()
-    winners = _tuned(panel, members, ["period_id"], parts)
-    fits = fc.fit_panel(panel.join(winners, "period_id"), fc.tuned_boosted_spec, partitions=parts,
-                        extra_keys=["window_length"])
-    return fc.forecasts(fits).join(winners, "period_id")
+    scores = fc.tune_windows(panel, partitions=_partitions(spark))
+    return fc.window_scores(scores, panel.select("period_id", STATION).distinct(), ["period_id"])
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,19 +110,20 @@ def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """SARIMA and boosted-tree MASE side by side for the sampled stations of each period."""
+    """SARIMA and tuned boosted-tree MASE side by side for the sampled stations of each period."""
     cur = current(spark, folder)
     sample = draw(enrich.station_quantile_groups(cur))
     panel = _shared(
         window_panel(cur, tables.study_periods(spark, folder)).join(sample.select(STATION, "quant_index"), STATION)
     )
     parts = _partitions(spark)
-    scores = []
-    for spec in (fc.arima_spec(seasonal=True), fc.boosted_spec(5)):
-        f = fc.forecasts(fc.fit_panel(panel, spec, partitions=parts))
-        scores.append(series_mase(f, panel).withColumnRenamed("mase", f"mase_{spec.name}"))
-    keys = panel.select("period_id", STATION, "quant_index").distinct()
-    return keys.join(scores[0], ["period_id", STATION], "left").join(scores[1], ["period_id", STATION], "left")
+    out = panel.select("period_id", STATION, "quant_index").distinct()
+    for name, fits in (
+        ("mase_sarima", fc.fit_panel(panel, fc.arima_spec(seasonal=True), parts)),
+        ("mase_boosted_trees", _tuned_fits(panel, parts)),
+    ):
+        out = out.join(series_mase(fc.forecasts(fits), panel).withColumnRenamed("mase", name), ["period_id", STATION], "left")
+    return out
 
 
 def cohort_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +162,6 @@ def fc_scale(panel: DataFrame) -> DataFrame:
     return baseline.seasonal_scale(panel).select("period_id", STATION, "scale")
 
 
-
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """MASE of the seasonal-naive, SARIMA and boosted-tree forecasts of every series, side by side.
 
@@ -169,3 +183,64 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
         F.try_divide(F.col("mase_sarima"), F.col("mase_seasonal_naive")).alias("sarima_vs_naive"),
         F.try_divide(F.col("mase_boosted_trees"), F.col("mase_seasonal_naive")).alias("trees_vs_naive"),
     )
+
+
+def model_week_ahead(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn boosted trees from every hour of each study period, forecast the week after it and write it as a table."""
+    week = fc.forecast_ahead(_shared(_panel(spark, folder)), fc.boosted_spec(fc.WEEKLY_LAGS), 168, _partitions(spark))
+    return write_and_read(week, "week-ahead")
+
+
+def model_forecast_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted values and forecasts of three models beside actual ridership, from 14 days before the test hours."""
+    panel = _shared(_panel(spark, folder))
+    first_test = F.greatest(test_start(), F.col("start_date"))
+    starts = panel.select(*PERIOD).distinct().select("period_id", day_start(F.date_sub(first_test, 14)).alias("_from"))
+    curves = None
+    for spec in (fc.arima_spec(seasonal=False), fc.arima_spec(seasonal=True), fc.boosted_spec(fc.WEEKLY_LAGS)):
+        rows = fc.fit_panel(panel, spec, _partitions(spark), with_fitted=True).filter("kind != 'model'")
+        curves = rows if curves is None else curves.unionByName(rows)
+    is_test = F.col("kind") == "forecast"
+    return curves.join(starts, "period_id").filter(F.col(TS) >= F.col("_from")).select(
+        "period_id", STATION, TS, "model", F.when(is_test, "test").otherwise("train").alias("error_type"), "actual",
+        F.when(is_test, F.bround("value")).otherwise(F.col("value")).alias("prediction"),
+    )
+
+
+def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Test errors of three models in four metrics, on business days, weekends and all days."""
+    panel = _shared(_panel(spark, folder))
+    columns = ["period_id", STATION, TS, "model", "actual", "prediction"]
+    both = baseline.seasonal_naive_forecast(panel).withColumn("model", F.lit("seasonal_naive")).select(columns)
+    for spec in (fc.arima_spec(seasonal=True), fc.boosted_spec(fc.WEEKLY_LAGS)):
+        both = both.unionByName(fc.forecasts(fc.fit_panel(panel, spec, _partitions(spark))).select(columns))
+    day_type = F.when(is_business_day(F.to_date(TS)), "business").otherwise("weekend")
+    error = F.col("prediction") - F.col("actual")
+    keys = ["period_id", STATION, "day_type"]
+    per = both.withColumn("day_type", F.explode(F.array(F.lit("all"), day_type))).groupBy(*keys, "model").agg(
+        F.count("*").cast("int").alias("hours"), F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias"),
+    )
+    scaled = per.join(fc_scale(panel), ["period_id", STATION], "left").withColumn(
+        "mase", F.when(F.col("scale") > 0, F.col("mae") / F.col("scale"))
+    )
+    long = scaled.unpivot([*keys, "hours", "model"], ["mae", "rmse", "bias", "mase"], "metric", "error")
+    models = ["seasonal_naive", "sarima", "boosted_trees"]
+    return long.groupBy(*keys, "metric", "hours").pivot("model", models).agg(F.first("error"))
+
+
+def _clusters(panel: DataFrame) -> DataFrame:
+    found = clusters.cluster_stations(_shared(clusters.weekly_profiles(panel)))
+    return panel.select("period_id", STATION).distinct().join(found, ["period_id", STATION], "left")
+
+
+def station_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations grouped by weekly rhythm in every study period."""
+    return _clusters(_shared(_panel(spark, folder)))
+
+
+def cluster_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """MASE of forecasts from one shared model per station cluster."""
+    panel = _shared(_panel(spark, folder))
+    found = _shared(_clusters(panel).drop("distance"))
+    return found.join(series_mase(clusters.cluster_forecast(panel, found), panel), ["period_id", STATION], "left")

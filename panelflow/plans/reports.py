@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelflow.operators import coverage, enrich, profiles
+from panelflow.operators import coverage, enrich, profiles, stability
 from panelflow.operators.periods import label_periods as tag_periods
 from panelflow.operators.rollup import daily_station_totals as station_day_table
 from panelflow.operators.rollup import hourly_rollup as rollup_hours
@@ -130,6 +130,11 @@ def daily_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.daily_by_borough(_labelled(spark, folder))
 
 
+def outlier_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a borough's or the network's ridership was far from usual for the weekday."""
+    return stability.outlier_days(daily_by_borough(spark, folder))
+
+
 def hourly_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.hourly_by_borough(_labelled(spark, folder))
 

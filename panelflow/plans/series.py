@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.functions.calendar import add_hours, day_start
-from panelflow.operators import baseline, densify, panel
+from panelflow.operators import baseline, densify, panel, replay
 from panelflow.operators.rollup import hourly_rollup
 from panelflow.plans.common import current
-from panelflow.session import checkpoint_root, write_and_read
+from panelflow.session import checkpoint_root, spread, write_and_read
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS, Y
 
@@ -107,6 +107,11 @@ def error_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return baseline.error_matrix(seasonal_naive_backtest(spark, folder), ids)
 
 
+def weekly_forecast_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every week's forecast from the counts known by its Monday, and write the scores as a table."""
+    return write_and_read(replay.weekly_forecast_log(spread(tables.ridership(spark, folder))), "forecast-log")
+
+
 def next_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The week after each period, forecast by repeating the period's last day."""
     periods = _periods(spark, folder)

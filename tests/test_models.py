@@ -82,10 +82,10 @@ def test_degenerate_series_get_a_status_not_a_failure(spark):
     )
     fits = fc.fit_panel(panel, fc.boosted_spec(5, n_trees=20), partitions=4)
     models = {r.station_complex_id: r.status for r in fc.model_rows(fits).collect()}
-    assert models == {"cycle": "ok", "flat": "constant", "short": "too_short"}
-    preds = fc.forecasts(fits).groupBy("station_complex_id").agg({"prediction": "count"}).collect()
-    counts = {r[0]: r[1] for r in preds}
-    assert counts["cycle"] == 48 and counts["flat"] == 0
+    assert models == {"cycle": "ok", "flat": "constant", "short": "no_training_hours"}
+    preds = fc.forecasts(fits).toPandas().groupby("station_complex_id")["prediction"]
+    assert preds.count().to_dict() == {"cycle": 48, "flat": 48, "short": 0}
+    assert set(preds.get_group("flat")) == {7}
 
 
 def test_model_comparison_scores_the_baseline_like_its_backtest(spark, root):
