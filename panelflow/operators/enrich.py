@@ -2,35 +2,68 @@
 
 Quartile edges are exact interpolated quantiles of the station means, each
 station counted once per day it reported. The station table (one row per
-station) is the only input of the quantile, so the global aggregate is small;
-the single row of edges reaches the binning step as a scalar subquery.
+station) is the only input of the quantile, and no task sorts more than a slice
+of it; the single row of edges reaches the binning step as a scalar subquery.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.calendar import calendar_columns
 from panelflow.operators.rollup import daily_station_totals, mean_daily_ridership, riders
+from panelflow.session import shared
 from panelflow.spec import STATION, TS
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # Labels of the four daily-ridership quartile bins, lowest first.
 QUARTILE_LABELS = ("(0, 25]", "(25, 50]", "(50, 75]", "(75, 100]")
+# Slices of the value range of which only those holding an edge are sorted.
+SLICES = 200
 
 
 def quantile_edges_row(means: DataFrame, quantiles: Sequence[float] = QUARTILES) -> DataFrame:
     """One row holding the array ``edges`` of day-weighted quantiles of the means.
 
-    The exact form is ``percentile(mean, qs, observed_days)``: linear
-    interpolation at position q(n-1) over the list with each mean repeated once
-    per observed day, without materialising the repeats.
+    Linear interpolation at position q(n-1) over the list with each mean repeated
+    once per observed day, without materialising the repeats. A quantile summary
+    cuts the means into slices, whose weights tell where the edges lie; only those
+    slices are sorted. ``means`` is read several times and should be stored.
     """
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return means.agg(F.percentile("mean_daily_ridership", qs, F.col("observed_days")).alias("edges"))
+    m = F.col("mean_daily_ridership")
+    cuts = means.agg(F.percentile_approx(m, [i / SLICES for i in range(1, SLICES)], 10_000)).scalar()
+    values = means.groupBy(m.alias("mean")).agg(F.sum("observed_days").alias("days"))
+    below = F.filter("cuts", lambda cut: cut < F.col("mean"))
+    values = values.withColumn("cuts", cuts).withColumn("slice", F.size(below)).drop("cuts")
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = values.groupBy("slice").agg(F.sum("days").alias("size")).select(
+        "slice", "size", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"),
+        F.sum("size").over(Window.partitionBy(F.lit(0))).alias("total"),
+    )
+
+    def at(position, start: str, size: str):
+        return (F.col(start) <= position) & (position < F.col(start) + F.col(size))
+
+    positions = [F.lit(float(q)) * (F.col("total") - 1) for q in quantiles]
+    holds_edge = F.lit(False)
+    for p in positions:
+        holds_edge = holds_edge | at(F.floor(p), "before", "size") | at(F.ceil(p), "before", "size")
+    lower_values = Window.partitionBy("slice").orderBy("mean").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = values.join(F.broadcast(slices.filter(holds_edge)), "slice").withColumn(
+        "start", F.col("before") + F.coalesce(F.sum("days").over(lower_values), F.lit(0))
+    )
+    ends = [
+        F.struct(F.max(F.when(at(F.floor(p), "start", "days"), F.col("mean"))).alias("lo"),
+                 F.max(F.when(at(F.ceil(p), "start", "days"), F.col("mean"))).alias("hi"),
+                 F.max(p - F.floor(p)).alias("part"))
+        for p in positions
+    ]
+    edge = F.transform("ends", lambda e: F.when(e["lo"] == e["hi"], e["lo"]).otherwise(e["lo"] * (1 - e["part"]) + e["hi"] * e["part"]))
+    found = ranked.agg(F.array(*ends).alias("ends"), F.count("*").alias("n"))
+    return found.select(F.when(F.col("n") > 0, edge).alias("edges"))
 
 
 def approx_quantile_edges_row(station_day_means: DataFrame, quantiles: Sequence[float] = QUARTILES,
@@ -105,7 +138,7 @@ def assign_quantile_groups(means: DataFrame, edges_row: DataFrame, labels: Seque
 
 def quantile_groups_from_daily(daily: DataFrame) -> DataFrame:
     """Per station: mean daily ridership and its quartile group, from station-day totals."""
-    means = mean_daily_ridership(daily)
+    means = shared(mean_daily_ridership(daily))
     return assign_quantile_groups(means, quantile_edges_row(means))
 
 

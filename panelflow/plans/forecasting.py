@@ -13,7 +13,7 @@ from panelflow.operators.panel import PERIOD, test_start, window_panel
 from panelflow.operators.rollup import daily_station_totals
 from panelflow.operators.sampling import stratified_sample as draw
 from panelflow.plans.common import current
-from panelflow.session import checkpoint_root, write_and_read
+from panelflow.session import shared, write_and_read
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS
 
@@ -22,12 +22,6 @@ def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return window_panel(current(spark, folder), tables.study_periods(spark, folder))
 
 
-def _shared(df: DataFrame) -> DataFrame:
-    """Checkpoint a panel that several fits or scores read, so it is built once."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _partitions(spark: SparkSession) -> int:
     """Tasks for one model per series: twice the cores, or the session's shuffle partitions if those are more."""
     return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -66,7 +60,7 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fitted series model: orders, coefficients, AIC and tuned settings."""
-    panel = _shared(_panel(spark, folder))
+    panel = shared(_panel(spark, folder))
     parts = _partitions(spark)
     arima, sarima = (fc.model_rows(fc.fit_panel(panel, fc.arima_spec(seasonal), parts)) for seasonal in (False, True))
     return arima.unionByName(sarima).unionByName(fc.model_rows(_tuned_fits(panel, parts)))
@@ -74,7 +68,7 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_summary_orders(spark: SparkSession, folder: str) -> DataFrame:
     """ARIMA and seasonal ARIMA orders with the lowest AIC per study period and station."""
-    panel = _shared(_panel(spark, folder))
+    panel = shared(_panel(spark, folder))
     parts = _partitions(spark)
     return fc.arima_orders(panel, False, parts).unionByName(fc.arima_orders(panel, True, parts))
 
@@ -82,8 +76,7 @@ def model_summary_orders(spark: SparkSession, folder: str) -> DataFrame:
 def _tuned(panel: DataFrame, membership: DataFrame, panel_keys: list[str], partitions: int):
     """Winning window per panel, checkpointed: the search runs once for all its consumers."""
     scores = fc.tune_windows(panel, partitions=partitions)
-    checkpoint_root(panel.sparkSession)
-    return fc.choose_window(scores, membership, panel_keys).checkpoint(eager=True)
+    return shared(fc.choose_window(scores, membership, panel_keys))
 
 
 def _tuned_fits(panel: DataFrame, parts: int) -> DataFrame:
@@ -94,12 +87,12 @@ def _tuned_fits(panel: DataFrame, parts: int) -> DataFrame:
 
 def tuned_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree forecasts with the lag window chosen per study period by fold MASE."""
-    return fc.forecasts(_tuned_fits(_shared(_panel(spark, folder)), _partitions(spark)))
+    return fc.forecasts(_tuned_fits(shared(_panel(spark, folder)), _partitions(spark)))
 
 
 def tuned_forecast_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Fold MASE of every candidate lag window per study period, with the chosen one marked."""
-    panel = _shared(_panel(spark, folder))
+    panel = shared(_panel(spark, folder))
     scores = fc.tune_windows(panel, partitions=_partitions(spark))
     return fc.window_scores(scores, panel.select("period_id", STATION).distinct(), ["period_id"])
 
@@ -113,7 +106,7 @@ def period_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """SARIMA and tuned boosted-tree MASE side by side for the sampled stations of each period."""
     cur = current(spark, folder)
     sample = draw(enrich.station_quantile_groups(cur))
-    panel = _shared(
+    panel = shared(
         window_panel(cur, tables.study_periods(spark, folder)).join(sample.select(STATION, "quant_index"), STATION)
     )
     parts = _partitions(spark)
@@ -134,8 +127,8 @@ def cohort_backtest(spark: SparkSession, folder: str) -> DataFrame:
     cohorts = st.select_cohort(
         st.hard_to_predict_cohorts(daily_station_totals(cur), tables.stations(spark, folder)), cur
     ).select("cohort", STATION).distinct()
-    cohorts = _shared(cohorts)
-    panel = _shared(window_panel(cur, shortest).join(cohorts.select(STATION).distinct(), STATION, "left_semi"))
+    cohorts = shared(cohorts)
+    panel = shared(window_panel(cur, shortest).join(cohorts.select(STATION).distinct(), STATION, "left_semi"))
     parts = _partitions(spark)
     members = panel.select("period_id", STATION).distinct().join(cohorts, STATION)
     winners = _tuned(panel, members, ["cohort", "period_id"], parts)
@@ -169,7 +162,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     training scale, so the columns compare directly; a ratio below 1 in
     ``sarima_vs_naive`` or ``trees_vs_naive`` means the model beats the baseline.
     """
-    panel = _shared(_panel(spark, folder))
+    panel = shared(_panel(spark, folder))
     parts = _partitions(spark)
     naive = baseline.mase(baseline.seasonal_naive_forecast(panel), panel).select(
         "period_id", STATION, F.col("mase").alias("mase_seasonal_naive")
@@ -187,13 +180,13 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_week_ahead(spark: SparkSession, folder: str) -> DataFrame:
     """Learn boosted trees from every hour of each study period, forecast the week after it and write it as a table."""
-    week = fc.forecast_ahead(_shared(_panel(spark, folder)), fc.boosted_spec(fc.WEEKLY_LAGS), 168, _partitions(spark))
+    week = fc.forecast_ahead(shared(_panel(spark, folder)), fc.boosted_spec(fc.WEEKLY_LAGS), 168, _partitions(spark))
     return write_and_read(week, "week-ahead")
 
 
 def model_forecast_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted values and forecasts of three models beside actual ridership, from 14 days before the test hours."""
-    panel = _shared(_panel(spark, folder))
+    panel = shared(_panel(spark, folder))
     first_test = F.greatest(test_start(), F.col("start_date"))
     starts = panel.select(*PERIOD).distinct().select("period_id", day_start(F.date_sub(first_test, 14)).alias("_from"))
     curves = None
@@ -209,7 +202,7 @@ def model_forecast_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Test errors of three models in four metrics, on business days, weekends and all days."""
-    panel = _shared(_panel(spark, folder))
+    panel = shared(_panel(spark, folder))
     columns = ["period_id", STATION, TS, "model", "actual", "prediction"]
     both = baseline.seasonal_naive_forecast(panel).withColumn("model", F.lit("seasonal_naive")).select(columns)
     for spec in (fc.arima_spec(seasonal=True), fc.boosted_spec(fc.WEEKLY_LAGS)):
@@ -230,17 +223,17 @@ def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clusters(panel: DataFrame) -> DataFrame:
-    found = clusters.cluster_stations(_shared(clusters.weekly_profiles(panel)))
+    found = clusters.cluster_stations(shared(clusters.weekly_profiles(panel)))
     return panel.select("period_id", STATION).distinct().join(found, ["period_id", STATION], "left")
 
 
 def station_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Stations grouped by weekly rhythm in every study period."""
-    return _clusters(_shared(_panel(spark, folder)))
+    return _clusters(shared(_panel(spark, folder)))
 
 
 def cluster_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """MASE of forecasts from one shared model per station cluster."""
-    panel = _shared(_panel(spark, folder))
-    found = _shared(_clusters(panel).drop("distance"))
+    panel = shared(_panel(spark, folder))
+    found = shared(_clusters(panel).drop("distance"))
     return found.join(series_mase(clusters.cluster_forecast(panel, found), panel), ["period_id", STATION], "left")

@@ -10,7 +10,7 @@ from panelflow.operators.rollup import daily_station_totals as station_day_table
 from panelflow.operators.rollup import hourly_rollup as rollup_hours
 from panelflow.operators.rollup import mean_daily_ridership as station_means
 from panelflow.plans.common import current
-from panelflow.session import checkpoint_root, write_and_read
+from panelflow.session import checkpoint_root, shared, write_and_read
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS
 
@@ -41,7 +41,7 @@ def mean_daily_ridership(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Day-weighted quartile edges of mean daily station ridership."""
-    means = station_means(station_day_table(current(spark, folder)))
+    means = shared(station_means(station_day_table(current(spark, folder))))
     return enrich.edges_table(enrich.quantile_edges_row(means))
 
 

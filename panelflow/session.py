@@ -40,6 +40,12 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Checkpoint a small table that several steps read, so that it is computed once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only after counting it under ``max_rows``.
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -188,3 +189,13 @@ def test_selection_helpers(spark, root):
         sel.subset_series(raw, ["611"], dt.date(2022, 3, 15), dt.date(2022, 3, 1))
     both = sel.stack_labelled({"a": sub, "b": sub}, "period")
     assert both.count() == 2 * sub.count()
+
+
+def test_quantile_edges_match_the_repeated_list(spark):
+    rng = np.random.default_rng(8)
+    for values in (np.full(50, 3.0), np.array([7.5]), rng.integers(0, 40, 900) / 4, rng.normal(size=5000)):
+        days = rng.integers(1, 6, len(values))
+        means = spark.createDataFrame(list(zip(values.tolist(), days.tolist(), strict=True)), "mean_daily_ridership double, observed_days long")
+        got = enrich.quantile_edges_row(means).first()["edges"]
+        np.testing.assert_allclose(got, np.quantile(np.repeat(values, days), [0, 0.25, 0.5, 0.75, 1]), rtol=1e-12)
+    assert enrich.quantile_edges_row(means.limit(0)).first()["edges"] is None
