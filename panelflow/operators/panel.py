@@ -72,9 +72,12 @@ def period_horizon(periods: DataFrame) -> DataFrame:
     )
 
 
-def panel_horizon(current: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period with at least one station: series count and shared horizon."""
-    members = rows_in_periods(current.select(STATION, TS), periods).groupBy("period_id").agg(
+def panel_horizon(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per period with at least one station: series count and shared horizon.
+
+    ``rows`` need no deduplication, as only the stations and their dates count.
+    """
+    members = rows_in_periods(rows.select(STATION, TS), periods).groupBy("period_id").agg(
         F.count_distinct(STATION).alias("series")
     )
     return period_horizon(periods).join(members, "period_id").select(

@@ -62,14 +62,14 @@ def shared_window_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """Series count, train and test hours and test span per study period."""
-    return panel.panel_horizon(current(spark, folder), _periods(spark, folder))
+    return panel.panel_horizon(tables.ridership(spark, folder), _periods(spark, folder))
 
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling-origin validation folds of each study period's training hours."""
     periods = _periods(spark, folder)
     horizon = panel.period_horizon(periods).join(
-        panel.panel_horizon(current(spark, folder), periods).select("period_id"), "period_id", "left_semi"
+        panel.panel_horizon(tables.ridership(spark, folder), periods).select("period_id"), "period_id", "left_semi"
     )
     return panel.expanding_folds(horizon)
 
