@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import series_stats as st
+from panelflow.session import series_tasks
 from panelflow.spec import STATION, TS, Y
 
 KEYS = ["period_id", STATION]
@@ -96,13 +97,12 @@ def _periodogram_rows(pdf: pd.DataFrame, max_period: float) -> pd.DataFrame:
 
 
 def _by_series(panel: DataFrame):
-    """Group by series after spreading them over twice the cores.
+    """Group by series after spreading them over the tasks of the session.
 
     The groups are small in bytes but heavy in CPU, so an explicit
     repartition keeps adaptive coalescing from packing them into few tasks.
     """
-    parts = 2 * panel.sparkSession.sparkContext.defaultParallelism
-    return panel.select(*KEYS, TS, Y).repartition(parts, *KEYS).groupBy(*KEYS)
+    return panel.select(*KEYS, TS, Y).repartition(series_tasks(panel.sparkSession), *KEYS).groupBy(*KEYS)
 
 
 def acf(panel: DataFrame) -> DataFrame:

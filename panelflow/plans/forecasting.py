@@ -13,7 +13,7 @@ from panelflow.operators.panel import PERIOD, test_start, window_panel
 from panelflow.operators.rollup import daily_station_totals
 from panelflow.operators.sampling import stratified_sample as draw
 from panelflow.plans.common import current
-from panelflow.session import shared, write_and_read
+from panelflow.session import series_tasks, shared, write_and_read
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS
 
@@ -22,11 +22,6 @@ def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return window_panel(current(spark, folder), tables.study_periods(spark, folder))
 
 
-def _partitions(spark: SparkSession) -> int:
-    """Tasks for one model per series: twice the cores, or the session's shuffle partitions if those are more."""
-    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def series_mase(forecast: DataFrame, panel: DataFrame, prediction: str = "prediction") -> DataFrame:
     """MASE per series of a forecast against the panel's seasonal training scale."""
     scale = baseline.seasonal_scale(panel).select("period_id", STATION, "scale")
@@ -39,7 +34,7 @@ def series_mase(forecast: DataFrame, panel: DataFrame, prediction: str = "predic
 
 
 def _forecast_job(spark: SparkSession, folder: str, spec: fc.ModelSpec) -> DataFrame:
-    fits = fc.fit_panel(_panel(spark, folder), spec, partitions=_partitions(spark))
+    fits = fc.fit_panel(_panel(spark, folder), spec, partitions=series_tasks(spark))
     return fc.forecasts(fits)
 
 
@@ -61,7 +56,7 @@ def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per fitted series model: orders, coefficients, AIC and tuned settings."""
     panel = shared(_panel(spark, folder))
-    parts = _partitions(spark)
+    parts = series_tasks(spark)
     arima, sarima = (fc.model_rows(fc.fit_panel(panel, fc.arima_spec(seasonal), parts)) for seasonal in (False, True))
     return arima.unionByName(sarima).unionByName(fc.model_rows(_tuned_fits(panel, parts)))
 
@@ -69,7 +64,7 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
 def model_summary_orders(spark: SparkSession, folder: str) -> DataFrame:
     """ARIMA and seasonal ARIMA orders with the lowest AIC per study period and station."""
     panel = shared(_panel(spark, folder))
-    parts = _partitions(spark)
+    parts = series_tasks(spark)
     return fc.arima_orders(panel, False, parts).unionByName(fc.arima_orders(panel, True, parts))
 
 
@@ -87,13 +82,13 @@ def _tuned_fits(panel: DataFrame, parts: int) -> DataFrame:
 
 def tuned_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree forecasts with the lag window chosen per study period by fold MASE."""
-    return fc.forecasts(_tuned_fits(shared(_panel(spark, folder)), _partitions(spark)))
+    return fc.forecasts(_tuned_fits(shared(_panel(spark, folder)), series_tasks(spark)))
 
 
 def tuned_forecast_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Fold MASE of every candidate lag window per study period, with the chosen one marked."""
     panel = shared(_panel(spark, folder))
-    scores = fc.tune_windows(panel, partitions=_partitions(spark))
+    scores = fc.tune_windows(panel, partitions=series_tasks(spark))
     return fc.window_scores(scores, panel.select("period_id", STATION).distinct(), ["period_id"])
 
 
@@ -109,7 +104,7 @@ def period_backtest(spark: SparkSession, folder: str) -> DataFrame:
     panel = shared(
         window_panel(cur, tables.study_periods(spark, folder)).join(sample.select(STATION, "quant_index"), STATION)
     )
-    parts = _partitions(spark)
+    parts = series_tasks(spark)
     out = panel.select("period_id", STATION, "quant_index").distinct()
     for name, fits in (
         ("mase_sarima", fc.fit_panel(panel, fc.arima_spec(seasonal=True), parts)),
@@ -129,7 +124,7 @@ def cohort_backtest(spark: SparkSession, folder: str) -> DataFrame:
     ).select("cohort", STATION).distinct()
     cohorts = shared(cohorts)
     panel = shared(window_panel(cur, shortest).join(cohorts.select(STATION).distinct(), STATION, "left_semi"))
-    parts = _partitions(spark)
+    parts = series_tasks(spark)
     members = panel.select("period_id", STATION).distinct().join(cohorts, STATION)
     winners = _tuned(panel, members, ["cohort", "period_id"], parts)
     plan = members.join(winners, ["cohort", "period_id"]).select("period_id", STATION, "window_length").distinct()
@@ -163,7 +158,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     ``sarima_vs_naive`` or ``trees_vs_naive`` means the model beats the baseline.
     """
     panel = shared(_panel(spark, folder))
-    parts = _partitions(spark)
+    parts = series_tasks(spark)
     naive = baseline.mase(baseline.seasonal_naive_forecast(panel), panel).select(
         "period_id", STATION, F.col("mase").alias("mase_seasonal_naive")
     )
@@ -180,7 +175,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_week_ahead(spark: SparkSession, folder: str) -> DataFrame:
     """Learn boosted trees from every hour of each study period, forecast the week after it and write it as a table."""
-    week = fc.forecast_ahead(shared(_panel(spark, folder)), fc.boosted_spec(fc.WEEKLY_LAGS), 168, _partitions(spark))
+    week = fc.forecast_ahead(shared(_panel(spark, folder)), fc.boosted_spec(fc.WEEKLY_LAGS), 168, series_tasks(spark))
     return write_and_read(week, "week-ahead")
 
 
@@ -191,7 +186,7 @@ def model_forecast_curves(spark: SparkSession, folder: str) -> DataFrame:
     starts = panel.select(*PERIOD).distinct().select("period_id", day_start(F.date_sub(first_test, 14)).alias("_from"))
     curves = None
     for spec in (fc.arima_spec(seasonal=False), fc.arima_spec(seasonal=True), fc.boosted_spec(fc.WEEKLY_LAGS)):
-        rows = fc.fit_panel(panel, spec, _partitions(spark), with_fitted=True).filter("kind != 'model'")
+        rows = fc.fit_panel(panel, spec, series_tasks(spark), with_fitted=True).filter("kind != 'model'")
         curves = rows if curves is None else curves.unionByName(rows)
     is_test = F.col("kind") == "forecast"
     return curves.join(starts, "period_id").filter(F.col(TS) >= F.col("_from")).select(
@@ -206,7 +201,7 @@ def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["period_id", STATION, TS, "model", "actual", "prediction"]
     both = baseline.seasonal_naive_forecast(panel).withColumn("model", F.lit("seasonal_naive")).select(columns)
     for spec in (fc.arima_spec(seasonal=True), fc.boosted_spec(fc.WEEKLY_LAGS)):
-        both = both.unionByName(fc.forecasts(fc.fit_panel(panel, spec, _partitions(spark))).select(columns))
+        both = both.unionByName(fc.forecasts(fc.fit_panel(panel, spec, series_tasks(spark))).select(columns))
     day_type = F.when(is_business_day(F.to_date(TS)), "business").otherwise("weekend")
     error = F.col("prediction") - F.col("actual")
     keys = ["period_id", STATION, "day_type"]

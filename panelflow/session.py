@@ -57,6 +57,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def series_tasks(spark: SparkSession) -> int:
+    """Tasks for work per series: twice the cores, or the session's shuffle partitions if those are more."""
+    return max(spark.sparkContext.defaultParallelism * 2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that arrived in fewer partitions than the cluster has cores.
 
