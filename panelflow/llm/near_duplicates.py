@@ -2,10 +2,11 @@
 
 A document is the set of its word shingles. Its signature has ``CHUNKS`` chunks of
 ``CHUNK`` symbols, each the low bits of one MinHash. If two signatures differ in at
-most ``MAX_DISTANCE`` symbols, some chunk differs in at most one (pigeonhole).
+most ``2 * CHUNKS - 1`` symbols, some chunk differs in at most one (pigeonhole).
 Indexing every chunk with each of its symbols left out in turn therefore brings
-all such pairs together under some key. At a similarity of 0.8 a pair shares a key
-with a probability above 0.99999.
+all such pairs together under some key. Most pairs beyond that distance share a key
+too, and those up to ``MAX_DISTANCE`` are followed as well: at a similarity of 0.8
+a pair is missed with a probability of about 2 in a million.
 
 Groups may be very large, so pairs are never listed:
 
@@ -36,7 +37,7 @@ from panelflow.llm.text_words import WordHashes, chain
 SHINGLE = 5
 SIMILARITY_PERCENT = 80
 CHUNKS, CHUNK = 10, 5
-MAX_DISTANCE = 2 * CHUNKS - 1
+MAX_DISTANCE = 25
 BLOCK_DOCS = 1024
 BLOCK_SHINGLES = 500_000
 
@@ -130,7 +131,7 @@ def in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
 
 
 def close_families(classes: DataFrame) -> DataFrame:
-    """Edges (a, b) whose components hold all classes (doc_id, signature) within MAX_DISTANCE of each other."""
+    """Edges (a, b) whose components hold all classes (doc_id, signature) that share a key and lie within MAX_DISTANCE."""
 
     @F.pandas_udf("array<long>")
     def keys(signatures: pd.Series) -> pd.Series:
