@@ -23,6 +23,7 @@ from panelflow.spec import STATION, TS, Y
 
 KEYS = ["period_id", STATION]
 KEY_SCHEMA = f"period_id bigint, {STATION} string"
+SPECTRUM_SCHEMA = f"{KEY_SCHEMA}, j int, period_hours double, power double"
 
 
 def _series(pdf: pd.DataFrame) -> np.ndarray:
@@ -134,25 +135,25 @@ def stationarity_report(panel: DataFrame) -> DataFrame:
 
 def periodogram(panel: DataFrame, max_period: float = 240.0) -> DataFrame:
     """Power spectrum of every differenced series, periods up to ``max_period`` hours."""
-    return _by_series(panel).applyInPandas(
-        lambda pdf: _periodogram_rows(pdf, max_period),
-        f"{KEY_SCHEMA}, j int, period_hours double, power double",
-    )
+    return _by_series(panel).applyInPandas(lambda pdf: _periodogram_rows(pdf, max_period), SPECTRUM_SCHEMA)
 
 
-def dominant_periods(spectrum: DataFrame, series: DataFrame) -> DataFrame:
+def dominant_periods(panel: DataFrame, max_period: float = 240.0) -> DataFrame:
     """Strongest period of every series (ties to the smaller j) and its power share.
 
-    ``series`` lists all series keys, so one without spectrum rows gets NULLs.
+    A series too short for a spectrum, or without any power, gets NULLs.
     """
+
+    def spectrum(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = _periodogram_rows(pdf, max_period)
+        return rows if len(rows) else pd.DataFrame([_keys(pdf)]).reindex(columns=rows.columns)
+
     best = F.max_by(F.struct("period_hours", "power"), F.struct(F.col("power"), -F.col("j")))
-    top = spectrum.groupBy(*KEYS).agg(best.alias("_b"), F.sum("power").alias("_total"))
+    top = _by_series(panel).applyInPandas(spectrum, SPECTRUM_SCHEMA).groupBy(*KEYS).agg(best.alias("_b"), F.sum("power").alias("_total"))
     has_power = F.col("_total") > 0
-    out = series.select(*KEYS).distinct().join(top, KEYS, "left")
-    return out.select(
+    return top.select(
         *KEYS,
         F.when(has_power, F.col("_b.period_hours")).alias("dominant_period_hours"),
         F.when(has_power, F.col("_b.power")).alias("power"),
         F.when(has_power, F.col("_b.power") / F.col("_total")).alias("share"),
     )
-

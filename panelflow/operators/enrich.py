@@ -66,16 +66,18 @@ def quantile_edges_row(means: DataFrame, quantiles: Sequence[float] = QUARTILES)
     return found.select(F.when(F.col("n") > 0, edge).alias("edges"))
 
 
-def approx_quantile_edges_row(station_day_means: DataFrame, quantiles: Sequence[float] = QUARTILES,
+def approx_quantile_edges_row(means: DataFrame, quantiles: Sequence[float] = QUARTILES,
                               accuracy: int = 10_000) -> DataFrame:
-    """Approximate day-weighted edges from one row per station-day carrying its mean.
+    """Approximate day-weighted edges from one row per station, with its mean and observed days.
 
-    Each station-day is one entry of a quantile summary (rank error about
-    1/accuracy); the end points are the exact minimum and maximum.
+    A mean enters the quantile summary once per observed day (rank error about
+    1/accuracy); the repeats are made where the summary is built and never
+    shuffled. The end points are the exact minimum and maximum.
     """
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     m = F.col("mean_daily_ridership")
-    row = station_day_means.agg(
+    repeated = means.select(F.explode(F.array_repeat(m, F.col("observed_days").cast("int"))).alias("mean_daily_ridership"))
+    row = repeated.agg(
         F.percentile_approx(m, qs, accuracy).alias("_e"), F.min(m).alias("_lo"), F.max(m).alias("_hi")
     )
     n = len(quantiles)

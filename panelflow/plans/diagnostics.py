@@ -41,5 +41,4 @@ def periodogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def dominant_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Strongest cycle length per period and station."""
-    panel = _panel(spark, folder)
-    return dg.dominant_periods(dg.periodogram(panel), panel)
+    return dg.dominant_periods(_panel(spark, folder))

@@ -47,9 +47,8 @@ def quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate day-weighted quartile edges from a quantile summary."""
-    days = station_day_table(current(spark, folder))
-    means = station_means(days).select(STATION, "mean_daily_ridership")
-    return enrich.edges_table(enrich.approx_quantile_edges_row(days.join(means, STATION)))
+    means = station_means(station_day_table(current(spark, folder)))
+    return enrich.edges_table(enrich.approx_quantile_edges_row(means))
 
 
 def quantile_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,17 +167,23 @@ def hourly_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.hourly_by_group(*_group_inputs(spark, folder))
 
 
+def _subway_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return shared(coverage.subway_hours(current(spark, folder)))
+
+
 def hour_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Present or missing flag per subway station, seen date and hour."""
-    return coverage.subway_coverage(current(spark, folder))
+    return coverage.hour_coverage(_subway_hours(spark, folder))
 
 
 def missing_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.missing_by_hour(hour_coverage(spark, folder))
+    """Number of missing station-dates per hour of day."""
+    return coverage.missing_by_hour(_subway_hours(spark, folder))
 
 
 def missing_daytime_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.missing_daytime_stations(hour_coverage(spark, folder), tables.stations(spark, folder))
+    """Subway stations with missing counts around midday."""
+    return coverage.missing_daytime_stations(_subway_hours(spark, folder), tables.stations(spark, folder))
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:

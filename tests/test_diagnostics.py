@@ -61,10 +61,10 @@ def _panel(spark, series: dict[str, list[float]]):
 
 def test_jobs_sort_each_series_and_flag_constant_ones(spark):
     # Made-up series for the test: a ramp, a constant and a 4-hour cycle.
-    panel = _panel(spark, {"a": [1, 2, 3, 4, 5], "b": [3, 3, 3, 3, 3], "c": [0, 1, 1, 0] * 6 + [0]})
+    panel = _panel(spark, {"a": [1, 2, 3, 4, 5], "b": [3, 3, 3, 3, 3], "c": [0, 1, 1, 0] * 6 + [0], "d": [7]})
     acf = {(r.station_complex_id, r.lag): r.acf for r in dg.acf(panel).collect()}
     assert acf[("a", 1)] == pytest.approx(0.4) and acf[("a", 2)] == pytest.approx(-0.1)
     assert acf[("b", 0)] is None
-    dom = {r.station_complex_id: r for r in dg.dominant_periods(dg.periodogram(panel), panel).collect()}
+    dom = {r.station_complex_id: r for r in dg.dominant_periods(panel).collect()}
     assert dom["c"].dominant_period_hours == pytest.approx(4.0)
-    assert dom["b"].dominant_period_hours is None
+    assert dom["b"].dominant_period_hours is None and dom["d"].dominant_period_hours is None
