@@ -2,9 +2,7 @@
 
 Every line is normalised and reduced to a digest. Digests are grouped over the
 whole corpus; the earliest occurrence, by document id and line, stays, and the
-others are repeats. Repeats are cut from a text where consecutive ones add up to
-``min_words`` words, so that copied passages go, including their short lines, while
-a chance repeat of a short line does no harm.
+others are repeats. Every repeat is cut from its text, however short the line.
 """
 
 from __future__ import annotations
@@ -19,58 +17,53 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.common import lookup, read_table, stored
 
-MIN_WORDS = 20
-
 
 def line_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per document and line with a word: its number and the digest of its words."""
     for batch in batches:
-        ids, numbers, digests = [], [], []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+        ids, hashes, numbers, digests = [], [], [], []
+        for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"], strict=True):
             for number, line in enumerate((text or "").encode("utf-8", "surrogatepass").split(b"\n")):
                 if words := line.lower().split():
                     ids.append(doc_id)
+                    hashes.append(text_hash)
                     numbers.append(number)
                     digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
-        yield pd.DataFrame({"doc_id": ids, "line": numbers, "digest": digests})
+        yield pd.DataFrame({"doc_id": ids, "text_hash": hashes, "line": numbers, "digest": digests})
 
 
-def cut_repeats(text: str | None, repeated: np.ndarray | None, min_words: int) -> tuple[str | None, list[dict]]:
-    """Remove runs of repeated lines with at least ``min_words`` words; also return their (start, end) in ``text``."""
+def cut_repeats(text: str | None, repeated: np.ndarray | None) -> tuple[str | None, list[dict]]:
+    """Remove the repeated lines and blank lines right behind them; also return the (start, end) of each run in ``text``."""
     if text is None or repeated is None:
         return text, []
-    lines, again = text.split("\n"), set(repeated)
-    kept, spans, run = [], [], []
-    at = 0
-    for number, line in enumerate([*lines, None]):
-        if number in again or (run and line is not None and not line.strip()):
-            run.append((at, line))
+    again = set(repeated)
+    kept, spans = [], []
+    at, inside = 0, False
+    for number, line in enumerate(text.split("\n")):
+        if number in again or (inside and not line.strip()):
+            if not inside:
+                spans.append({"start": at})
+            spans[-1]["end"] = at + len(line)
+            inside = True
         else:
-            if run:
-                if sum(len(x.encode("utf-8", "surrogatepass").split()) for _, x in run) >= min_words:
-                    spans.append({"start": run[0][0], "end": run[-1][0] + len(run[-1][1])})
-                else:
-                    kept += [x for _, x in run]
-                run = []
-            if line is not None:
-                kept.append(line)
-        at += len(line or "") + 1
+            kept.append(line)
+            inside = False
+        at += len(line) + 1
     return "\n".join(kept), spans
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Remove passages of ``docs`` (doc_id, text, ...) that occurred earlier in the corpus.
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Remove lines of ``docs`` (doc_id, text, ...) that occurred earlier in the corpus.
 
     Returns per row ``doc`` (the input row), ``text`` (what is left) and
-    ``removed``, the (start, end) character offsets of the removed passages in the
+    ``removed``, the (start, end) character offsets of the removed runs of lines in the
     original text. Lines are compared without regard to A-Z case and to the amount
     of white space. Null and empty texts are returned as they are; a text that
     repeats as a whole becomes empty. Of rows that share an id, each loses the lines
     that repeat an earlier id or line. Rows without id keep their text.
     """
-    lines = stored(
-        docs.filter("doc_id IS NOT NULL").select("doc_id", "text").mapInPandas(line_digests, "doc_id long, line int, digest binary"), "lines"
-    )
+    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    lines = stored(texts.mapInPandas(line_digests, "doc_id long, text_hash long, line int, digest binary"), "lines")
     first = (
         lines.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -80,21 +73,22 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     repeats = (
         lines.join(lookup(stored(first, "repeated-lines")), "digest")
         .filter(F.struct("doc_id", "line") > F.col("first"))
-        .groupBy(F.col("doc_id").alias("id"))
+        .groupBy(F.col("doc_id").alias("id"), "text_hash")
         .agg(F.collect_set("line").alias("lines"))
     )
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([cut_repeats(t, r, min_words) for t, r in zip(texts, repeated, strict=True)], columns=["text", "removed"])
+        return pd.DataFrame([cut_repeats(t, r) for t, r in zip(texts, repeated, strict=True)], columns=["text", "removed"])
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    joined = rows.join(repeats, F.col("doc.doc_id") == F.col("id"), "left")
+    same = (F.col("doc.doc_id") == F.col("id")) & (F.xxhash64("doc.text") == F.col("text_hash"))
+    joined = rows.join(repeats, same, "left")
     return joined.select("doc", cut(F.col("doc.text"), F.col("lines")).alias("cut")).select("doc", "cut.text", "cut.removed")
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without its repeated passages, and where these stood."""
+    """Every document without its repeated lines, and where these stood."""
     return remove_repeated_lines(read_table(spark, folder, "documents")).select(
         "doc.doc_id", "text", "removed", F.size("removed").alias("n_removed")
     )

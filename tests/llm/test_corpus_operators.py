@@ -135,6 +135,16 @@ def test_repeated_passages_are_cut_with_their_offsets(docs, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_repeated_lines_are_cut_everywhere(spark):
+    texts = [(1, "Share this\nalpha"), (2, "beta\n\nshare  THIS\n\ngamma\nend"), (3, "end\ndelta\nend"), (4, "Share this")]
+    # Rows that share an id lose their own repeats only.
+    texts += [(5, "Share this\nunique"), (5, "other\nshare this")]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).select("doc.doc_id", "text", F.size("removed").alias("n"))
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, "Share this\nalpha", 0), (2, "beta\n\ngamma\nend", 1), (3, "delta", 2), (4, "", 1), (5, "other", 1), (5, "unique", 1),
+    ]
+
+
 def test_shards_hold_every_row_once_and_grow_into_the_new_one(spark, docs, empty):
     many = spark.range(2000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "'a' AS source", "'x' AS id", "'y' AS slot")
     rows = sharding.write_shards(docs.unionByName(many), shards=4, bucket_bytes=20_000).collect()
