@@ -36,8 +36,8 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut the sources to their target weights."""
-    return mix_documents(docs)
+    """Take whole documents from each source, repeatedly if need be, up to its target weight."""
+    return mix_documents(docs, whole=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ The mix is a sequence of slots. Slot k takes the golden-ratio point
 frac((k + 1) * 0.618...) and maps it through the cumulative target shares of the
 sources, so that any stretch of the mix holds every source close to its share.
 The documents of a source, in a seeded random order, form a stream of words that
-is repeated when the target exceeds the source and cut into blocks of equal size;
-the n-th slot of a source takes its n-th block. Blocks left over when the
-schedule ends are appended, so every source delivers its target to the word.
+is repeated when the target exceeds the source and divided into blocks of equal
+size; the n-th slot of a source takes the documents that start in its n-th block,
+each as a whole. Blocks left over when the schedule ends are appended. Only the
+last document of a source may be cut, so that it delivers its target to the word;
+with ``whole`` that one stays whole too.
 """
 
 from __future__ import annotations
@@ -60,17 +62,18 @@ def mix_schedule(
     cap: float = MAX_REPEATS,
     block_words: int = BLOCK_WORDS,
     seed: int = 0,
+    whole: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Schedule every word that the mix takes from ``docs`` (doc_id, text, source, ...).
 
     Returns two tables:
 
     - documents: doc_id, copy, source, size (words), source_size, target
-    - pieces: slot, doc_id, copy, size, lap, first_word, end_word. Words first_word to
-      end_word - 1 of a document stand in that slot. ``lap`` counts the repeats
-      of the source.
+    - takes: slot, doc_id, copy, size, lap, taken. The first ``taken`` words of a
+      document stand in that slot: all of them, unless the source's target ends
+      inside it and ``whole`` is false. ``lap`` counts the repeats of the source.
 
-    Null texts have size 0 and no pieces; a null source is a source of its own.
+    Null texts have size 0 and are not taken; a null source is a source of its own.
     Rows that share an id are told apart by ``copy``. Reruns give the same mix.
     """
     sizes = stored(
@@ -96,13 +99,9 @@ def mix_schedule(
         .filter("offset < goal")
         .withColumn("lap", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(goal - 1 - offset) div source_size"))))
         .withColumn("start", F.col("offset") + F.col("lap") * F.col("source_size"))
-        .withColumn("end", F.least(F.col("start") + F.col("size"), F.col("goal")))
+        .withColumn("taken", F.col("size") if whole else F.least(F.col("size"), F.col("goal") - F.col("start")))
+        .withColumn("block", F.expr(f"start div {block_words}"))
     )
-    blocks = laps.withColumn(
-        "block", F.explode(F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(end - 1) div {block_words}")))
-    )
-    first = F.greatest(F.col("start"), F.col("block") * block_words) - F.col("start")
-    end = F.least(F.col("end"), (F.col("block") + 1) * block_words) - F.col("start")
 
     # Golden-ratio points, mapped through the cumulative shares; equal cells make the range join an equal join.
     total = max(overview["words"] or 0, 1)
@@ -124,46 +123,48 @@ def mix_schedule(
         .select("slot", "source_no", F.expr(f"slot div {PART_ROWS}").alias("part"))
     )
     ranked = running_total(stored(placed, "mix-slots"), "source_no", "part", ["slot"], F.lit(1), "block")
-    pieces = blocks.join(ranked.select("source_no", "block", "slot"), ["source_no", "block"], "left").select(
+    takes = laps.join(ranked.select("source_no", "block", "slot"), ["source_no", "block"], "left").select(
         F.coalesce("slot", F.lit(slots) + F.col("block")).alias("slot"),
         "doc_id",
         "copy",
         "size",
         "lap",
-        first.alias("first_word"),
-        end.alias("end_word"),
+        "taken",
     )
-    return planned.select("doc_id", "copy", "source", "size", "source_size", "target"), pieces
+    return planned.select("doc_id", "copy", "source", "size", "source_size", "target"), takes
 
 
-def cut_words(text: Column, first: Column, end: Column) -> Column:
-    """The part of a text from word ``first`` up to word ``end``, with its white space."""
+def first_words(text: Column, n: Column) -> Column:
+    """A text up to its ``n``-th word, with its white space."""
     # Every chunk is a word and the white space behind it; leading white space is a chunk of its own.
     chunks = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.array_join(F.slice(chunks, (first + 1 + lead).cast("int"), (end - first).cast("int")), "")
+    return F.array_join(F.slice(chunks, F.lit(1), (n + lead).cast("int")), "")
 
 
-def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as rows like those of ``docs``: one per scheduled piece, texts cut to the piece.
+def mix_documents(docs: DataFrame, slot: str | None = None, **options) -> DataFrame:
+    """The mix as rows like those of ``docs``: one each time a document is taken.
 
-    A document taken twice gives two rows; a document that is not taken, or has
-    no words, gives none. Other columns are carried along unchanged.
+    Texts are whole, except that the last one of a source ends at the source's
+    target; with the option ``whole=True`` it is whole too, and the source delivers
+    up to one document more. A document taken twice gives two rows; a document that
+    is not taken, or has no words, gives none. Other columns are carried along
+    unchanged. ``slot`` names a column to add with the place in the schedule: the
+    mix in its even order is sorted by it.
     """
-    pieces = mix_schedule(docs, **options)[1].select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "copy", "size", "first_word", "end_word")))
+    takes = mix_schedule(docs, **options)[1].select(*(F.col(c).alias(f"_{c}") for c in ("slot", "doc_id", "copy", "size", "taken")))
     by_id = Window.partitionBy(docs["doc_id"]).orderBy(F.xxhash64(docs["text"]), docs["source"].asc_nulls_last())
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.row_number().over(by_id).alias("copy"))
-    taken = rows.join(pieces, F.col("doc.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("copy") == F.col("_copy")))
-    text = F.when(F.expr("_end_word - _first_word = _size"), F.col("doc.text")).otherwise(
-        cut_words(F.col("doc.text"), F.col("_first_word"), F.col("_end_word"))
-    )
-    return taken.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    taken = rows.join(takes, F.col("doc.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("copy") == F.col("_copy")))
+    text = F.when(F.col("_taken") == F.col("_size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("_taken")))
+    place = [] if slot is None else [F.col("_slot").alias(slot)]
+    return taken.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns), *place)
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's size and target."""
-    docs, pieces = mix_schedule(read_table(spark, folder, "documents"))
-    taken = pieces.groupBy("doc_id", "copy").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    docs, takes = mix_schedule(read_table(spark, folder, "documents"))
+    taken = takes.groupBy("doc_id", "copy").agg(F.sum("taken").alias("taken"))
     same = docs["doc_id"].eqNullSafe(taken["doc_id"]) & (docs["copy"] == taken["copy"])
     return docs.join(taken, same, "left").select(
         docs["doc_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")

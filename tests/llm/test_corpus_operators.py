@@ -81,6 +81,19 @@ def test_mix_takes_each_target_and_cuts_texts_at_words(spark, docs, empty):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_mix_returns_whole_texts_in_even_blocks(spark):
+    texts = {i: " ".join(words(i, 350 if i == 7 else 20 + i)) for i in range(80)}
+    table = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in texts.items()], "doc_id long, text string, source string")
+    cut = [r for r in mixing.mix_documents(table, block_words=100).collect() if r.text != texts[r.doc_id]]
+    assert len(cut) <= 2 and len({r.source for r in cut}) == len(cut)
+    assert all(texts[r.doc_id].startswith(r.text) for r in cut)
+    blocks = defaultdict(list)
+    for r in mixing.mix_documents(table, slot="place", block_words=100, whole=True).collect():
+        assert r.text == texts[r.doc_id]
+        blocks[r.place, r.source].append(len(r.text.split()))
+    assert len(blocks) > 20 and all(sum(sizes) - max(sizes) < 100 for sizes in blocks.values())
+
+
 def test_quality_measures_and_verdicts(spark, docs, empty):
     junk = [(100 + i, " ".join(w + "%%%" for w in random.Random(i).choices(words(8, 80), k=60)), "a", "", "") for i in range(20)]
     good = [(200 + i, " ".join(random.Random(i).choices(words(7, 80), k=60)), "a", "", "") for i in range(200)]
