@@ -8,8 +8,10 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelflow.llm import chat, decontamination, html_text, line_dedup, mixing, near_duplicates, quality, sharding, token_counts, url_filter
 from panelflow.llm.common import count_words
 from panelflow.llm.page_layouts import labelled_page
@@ -131,6 +133,15 @@ def test_near_duplicates_match_a_pairwise_comparison(spark, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_distinct_rows_stay_where_ids_repeat(spark):
+    one, two, three, four = (" ".join(words(n, 100)) for n in range(1, 5))
+    near = one + " more"
+    rows = [(1, one), (5, one), (5, near), (5, two), (6, three), (6, three), (None, one), (None, four), (None, four), (7, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.keep_distinct(spark, table, "").collect()
+    assert sorted(map(str, got)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, one), (5, two), (6, three), (None, four), (7, "")])
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 8)
     base = words(1, 100)
