@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.common import lookup, read_table, stored
 from panelflow.llm.components import connected_components
-from panelflow.llm.text_words import WordHashes, chain
+from panelflow.llm.text_words import chain, hash_words, slices
 
 SHINGLE = 5
 SIMILARITY_PERCENT = 80
@@ -44,12 +44,12 @@ BLOCK_SHINGLES = 500_000
 _SEEDS = np.random.default_rng(20_240_501).integers(1, 1 << 63, (2, CHUNKS * CHUNK), dtype=np.uint64)
 
 
-def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of all ``width``-word runs; a shorter text is one run.
 
     A-Z count as lower case; words are separated by ASCII white space.
     """
-    words = hashes.of((text or "").encode("utf-8", "surrogatepass").lower().split())
+    words = hash_words((text or "").encode("utf-8", "surrogatepass").lower().split())
     return np.unique(chain(words, min(width, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
@@ -79,9 +79,8 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
 
     @F.pandas_udf("n_shingles long, digest binary, signature binary")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for texts in batches:
-            sets = [shingle_set(t, width, hashes) for t in texts]
+        for texts in slices(batches):
+            sets = [shingle_set(t, width) for t in texts]
             yield pd.DataFrame(
                 {
                     "n_shingles": [len(s) for s in sets],
@@ -160,8 +159,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, width: int, percent: i
     dealt = stored(in_blocks(families.join(totals, "family"), "family", blocks).select("doc_id", "family", "cell"), "families")
 
     def tree(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = WordHashes()
-        sets = [shingle_set(t, width, hashes) for t in rows["text"]]
+        sets = [shingle_set(t, width) for t in rows["text"]]
         sizes = np.array([len(s) for s in sets])
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
         parts = np.split(codes, np.cumsum(sizes)[:-1])

@@ -17,14 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.text_words import chain, split_words
+from panelflow.llm.text_words import chain, slices, split_words
 
 MIN_TIMES = 3
 MIN_WORDS = 24
 # Words compared at once to find where a run may lie.
 PROBE = 8
-# Words of several texts that are split together, and pairs of places compared together.
-BATCH_WORDS = 500_000
+# Pairs of places compared at once.
 BATCH_PAIRS = 2_000_000
 
 
@@ -149,16 +148,12 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("runs array<struct<start:long,length:long,period:long>>, text string")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows, waiting, size = [], [], 0
-            for number, text in enumerate(batch, 1):
-                waiting.append(split_words(text))
-                size += len(waiting[-1])
-                if size >= BATCH_WORDS or number == len(batch):
-                    rows += [(runs, collapse(words, runs)) for words, runs in zip(waiting, find_runs(waiting), strict=True)]
-                    waiting, size = [], 0
-            fields = ("start", "length", "period")
-            yield pd.DataFrame({"runs": [[dict(zip(fields, r, strict=True)) for r in runs] for runs, _ in rows], "text": [text for _, text in rows]})
+        fields = ("start", "length", "period")
+        for batch in slices(batches):
+            texts = [split_words(text) for text in batch]
+            found = find_runs(texts)
+            runs = [[dict(zip(fields, run, strict=True)) for run in each] for each in found]
+            yield pd.DataFrame({"runs": runs, "text": [collapse(words, each) for words, each in zip(texts, found, strict=True)]})
 
     found = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), find(docs["text"]).alias("found"))
     return found.select("doc", "found.*")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from panelflow.llm.common import read_table
+from panelflow.llm.text_words import slices
 
 MODEL_FILE = "piece_bpe_32k.model"
 # Stands for a blank in normalised text.
@@ -146,7 +147,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     @F.pandas_udf("ids binary, starts binary, ends binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model)
-        for texts in batches:
+        for texts in slices(batches):
             rows = [[part.astype("<i4").tobytes() for part in encoder.encode(t or "")] for t in texts]
             yield pd.DataFrame(rows, columns=["ids", "starts", "ends"])
 
@@ -160,7 +161,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = SentencePieceProcessor(model_file=model)
-        for packed in batches:
+        for packed in slices(batches):
             yield pd.Series([None if ids is None else pieces.decode(np.frombuffer(ids, "<i4").tolist()) for ids in packed], dtype=object)
 
     return encoded.withColumn("decoded", decode("ids"))

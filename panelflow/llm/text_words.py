@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import xxhash
 
-# Words remembered by one task; beyond it the memory is emptied and filled anew.
-REMEMBERED = 1_000_000
+# Characters of the texts that a task works on at once.
+SLICE_CHARS = 2_000_000
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed once per distinct word of a task."""
+def slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Cut batches of texts after every SLICE_CHARS characters, so that what is made of them stays small in memory."""
+    for texts in batches:
+        upto = np.cumsum([len(t) if t else 0 for t in texts])
+        edges = [0, *(np.flatnonzero(np.diff(upto // SLICE_CHARS)) + 1).tolist(), len(texts)]
+        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            yield texts.iloc[begin:end]
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of the words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def split_words(text: str | None) -> list[bytes]:
