@@ -86,14 +86,14 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     widths = sorted(r.width for r in grams.select("width").distinct().collect())
 
     # Where the corpus holds any shingle of the benchmark.
-    words = docs.select(F.col("doc_id").alias("id"), words_of(F.col("text")).alias("words"))
+    words = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
     cuts = F.concat(
         F.array().cast("array<struct<width:int,hashes:array<bigint>>>"),
         *(F.array(F.struct(F.lit(k).alias("width"), shingles(F.col("words"), k).alias("hashes"))) for k in widths),
     )
     placed = (
-        words.select("id", F.explode(cuts).alias("cut"))
-        .select("id", "cut.width", F.posexplode("cut.hashes").alias("pos", "shingle"))
+        words.select("id", "text_hash", F.explode(cuts).alias("cut"))
+        .select("id", "text_hash", "cut.width", F.posexplode("cut.hashes").alias("pos", "shingle"))
         .join(lookup(stored(grams.select("width", "shingle").distinct(), "benchmark-keys")), ["width", "shingle"])
     )
     placed = stored(placed, "benchmark-places")
@@ -110,14 +110,15 @@ def mark_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     )
     candidates = (
         placed.join(lookup(stored(prefixes, "benchmark-prefixes")), ["width", "shingle"])
-        .groupBy(F.col("id").alias("candidate_id"))
+        .groupBy(F.col("id").alias("candidate_id"), F.col("text_hash").alias("candidate_hash"))
         .agg(F.collect_list(F.struct("pos", "windows")).alias("candidates"))
     )
 
-    # Exact check of every candidate against the document's own words.
+    # Exact check of every candidate against the document's own words. Documents with candidates are few.
+    same = F.col("doc.doc_id").eqNullSafe(F.col("candidate_id")) & (F.xxhash64("doc.text") == F.col("candidate_hash"))
     joined = (
         docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-        .join(candidates, F.col("doc.doc_id").eqNullSafe(F.col("candidate_id")), "left")
+        .join(lookup(stored(candidates, "benchmark-candidates")), same, "left")
         .withColumn("words", F.when(F.col("candidates").isNotNull(), words_of(F.col("doc.text"))))
     )
     placed_windows = F.flatten(

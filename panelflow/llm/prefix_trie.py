@@ -198,7 +198,10 @@ def in_parts(sequences: DataFrame) -> DataFrame:
     dealt = stored(dealt, "sorted-conversations")
 
     def edges(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = pd.concat(parts).sort_values("part", ignore_index=True)
+        found = list(parts)
+        if not found:
+            return
+        ends = pd.concat(found).sort_values("part", ignore_index=True)
         between = [shared_turns(a, b) for a, b in zip(ends["high"][:-1], ends["low"][1:], strict=True)]
         yield pd.DataFrame({"part": ends["part"], "before": [-1, *between][: len(ends)], "after": [*between, -1][: len(ends)]})
 

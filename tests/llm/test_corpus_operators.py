@@ -142,6 +142,12 @@ def test_distinct_rows_stay_where_ids_repeat(spark):
     assert sorted(map(str, got)) == sorted(str(Row(doc_id=i, text=t)) for i, t in [(1, one), (5, two), (6, three), (None, four), (7, "")])
 
 
+def test_columns_named_like_internal_ones_survive_the_search_for_copies(spark):
+    text = " ".join(words(1, 50))
+    table = spark.createDataFrame([(1, text, "mine", "own"), (2, text, "mine", "own")], "doc_id long, text string, shared string, row_id string")
+    assert corpus_pipeline.keep_distinct(spark, table, "").collect() == [Row(doc_id=1, text=text, shared="mine", row_id="own")]
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 8)
     base = words(1, 100)
@@ -156,6 +162,7 @@ def test_repeated_passages_are_cut_with_their_offsets(docs, empty):
     assert got[10].text == "start"
     assert [got[10].before[s.start : s.end] for s in got[10].removed] == [got[10].before.split("\n")[1]]
     assert got[2].text == "" and got[9].removed == [] and got[3].text is None and got[4].text == ""
+    assert [s.n_words for s in got[10].removed] == [61] and [s.n_words for s in got[2].removed] == [200]
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
