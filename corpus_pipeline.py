@@ -24,17 +24,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """Add ``row_id``, which tells different texts apart, and ``shared``, true where rows have a common id or none.
+    """Each row as ``doc``, with ``row_id``, which tells different texts apart, and ``shared``, true where rows have a common id or none.
 
     A row with an id of its own keeps it. The others get one above 2^62 from their id and text.
     """
     repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("repeated_id"))
-    shared = F.col("doc_id").isNull() | F.col("repeated_id").isNotNull()
-    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    shared = F.col("doc.doc_id").isNull() | F.col("repeated_id").isNotNull()
+    drawn = F.shiftrightunsigned(F.xxhash64("doc.doc_id", "doc.text"), 2).bitwiseOR(F.lit(1 << 62))
     return (
-        docs.join(lookup(stored(repeated, "repeated-ids")), F.col("doc_id") == F.col("repeated_id"), "left")
+        docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+        .join(lookup(stored(repeated, "repeated-ids")), F.col("doc.doc_id") == F.col("repeated_id"), "left")
         .withColumn("shared", shared)
-        .withColumn("row_id", F.when(shared, drawn).otherwise(F.col("doc_id")))
+        .withColumn("row_id", F.when(shared, drawn).otherwise(F.col("doc.doc_id")))
         .drop("repeated_id")
     )
 
@@ -45,10 +46,10 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Every row is judged by its own text, also where ids repeat or are missing.
     """
     rows = with_row_ids(docs)
-    extra = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).filter("NOT kept").select(F.col("doc_id").alias("row_id")).distinct()
+    extra = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "doc.text")).filter("NOT kept").select(F.col("doc_id").alias("row_id")).distinct()
     left = rows.join(lookup(stored(extra, "extra-copies")), "row_id", "left_anti")
     # Equal texts under one id have the same row_id, so they were kept together.
-    return left.filter("NOT shared").unionByName(left.filter("shared").dropDuplicates(["row_id"])).select(*docs.columns)
+    return left.filter("NOT shared").unionByName(left.filter("shared").dropDuplicates(["row_id"])).select("doc.*")
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
