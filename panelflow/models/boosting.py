@@ -8,7 +8,7 @@ trees, learning rate 0.1, 31 leaves, at least 20 rows per leaf and 64 bins.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -179,6 +179,29 @@ class Booster:
             total += value[node]
         return total
 
+    def state(self) -> dict[str, list | float]:
+        """The fitted trees as flat lists, which a table can hold; :meth:`from_state` restores them."""
+        joined = lambda name: [v for tree in self.trees for v in getattr(tree, name)]
+        return {
+            "base": self.base,
+            "edges": [float(e) for edges in self.edges for e in edges],
+            "edge_counts": [len(edges) for edges in self.edges],
+            "node_counts": [len(tree.value) for tree in self.trees],
+            **{name: joined(name) for name in ("feature", "threshold", "left", "right", "value")},
+        }
+
+    @classmethod
+    def from_state(cls, state: Mapping) -> Booster:
+        """The booster whose :meth:`state` this is. It predicts like the original."""
+        model = cls(n_trees=len(state["node_counts"]))
+        cut = lambda values, counts: [part.tolist() for part in np.split(np.asarray(values), np.cumsum(counts)[:-1])] if len(counts) else []
+        model.base = float(state["base"])
+        model.edges = [np.asarray(e, dtype=float) for e in cut(state["edges"], state["edge_counts"])]
+        parts = [cut(state[name], state["node_counts"]) for name in ("feature", "threshold", "left", "right", "value")]
+        model.trees = [Tree(*lists) for lists in zip(*parts, strict=True)]
+        model._freeze()
+        return model
+
     def _freeze(self) -> None:
         self._edge_lists = [e.tolist() for e in self.edges]
         self._flat = [(t.feature, t.threshold, t.left, t.right, t.value) for t in self.trees]

@@ -75,11 +75,13 @@ def arima_spec(seasonal: bool, stationary: bool = True, d: int = 1, big_d: int =
 def boosted_spec(lags: int | Sequence[int] = 5, n_trees: int = 100) -> ModelSpec:
     """Recursive lag-regression with boosted trees on earlier hours: the last ``lags`` ones, or those listed.
 
-    Lags longer than half of a series are left out for it.
+    A number of last hours is used in full if the series is longer, as in the window search. Of
+    listed lags, those longer than half of a series are left out for it.
     """
+    room = 1 if isinstance(lags, int) else 2
 
     def fit(y):
-        usable = [k for k in as_lags(lags) if 2 * k <= len(y)]
+        usable = [k for k in as_lags(lags) if room * k <= len(y) - (room == 1)]
         if not usable:
             return None, {}
         model = Booster(n_trees=n_trees).fit(*lag_matrix(y, usable))
@@ -159,7 +161,7 @@ def fit_panel(panel: DataFrame, spec, partitions: int | None = None, extra_keys:
     """One grouped pass over the panel: forecasts, model rows and, on request, fitted values of the training hours.
 
     ``spec`` is a ModelSpec, or a function of the group's rows returning one
-    (for settings carried in ``extra_keys`` columns, such as a tuned window).
+    (for settings carried in ``extra_keys`` columns, such as a tuned window, which the result keeps).
     ``partitions`` spreads series explicitly before the fits; byte-based
     coalescing would otherwise pack these small but CPU-heavy groups together.
     """
@@ -167,7 +169,12 @@ def fit_panel(panel: DataFrame, spec, partitions: int | None = None, extra_keys:
     src = panel.select(*keys, TS, Y, "test_ind")
     if partitions:
         src = src.repartition(partitions, *keys)
-    return src.groupBy(*keys).applyInPandas(lambda pdf: _fit_series(pdf, spec, with_fitted), OUT_SCHEMA)
+    carried = "".join(f", {f.name} {f.dataType.simpleString()}" for f in src.schema if f.name in extra_keys)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_series(pdf, spec, with_fitted).assign(**{k: pdf[k].iloc[0] for k in extra_keys})
+
+    return src.groupBy(*keys).applyInPandas(fit, OUT_SCHEMA + carried)
 
 
 def tuned_boosted_spec(pdf: pd.DataFrame) -> ModelSpec:
@@ -175,10 +182,10 @@ def tuned_boosted_spec(pdf: pd.DataFrame) -> ModelSpec:
     return boosted_spec(int(pdf["window_length"].iloc[0]))
 
 
-def forecasts(fits: DataFrame) -> DataFrame:
-    """Forecast rows rounded half to even to whole riders."""
+def forecasts(fits: DataFrame, *extra_keys: str) -> DataFrame:
+    """Forecast rows rounded half to even to whole riders, with the ``extra_keys`` they were fitted by."""
     return fits.filter(F.col("kind") == "forecast").select(
-        *KEYS, TS, "step", "actual", F.bround("value").cast("long").alias("prediction"), "model", "status", "params"
+        *KEYS, TS, "step", "actual", F.bround("value").cast("long").alias("prediction"), "model", "status", "params", *extra_keys
     )
 
 

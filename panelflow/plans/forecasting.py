@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.functions.calendar import day_start, is_business_day
-from panelflow.operators import baseline, clusters, enrich
+from panelflow.operators import baseline, clusters, enrich, metrics
 from panelflow.operators import forecast as fc
 from panelflow.operators import stability as st
 from panelflow.operators.panel import PERIOD, test_start, window_panel
@@ -130,7 +130,7 @@ def cohort_backtest(spark: SparkSession, folder: str) -> DataFrame:
     plan = members.join(winners, ["cohort", "period_id"]).select("period_id", STATION, "window_length").distinct()
     fits = fc.fit_panel(panel.join(plan, ["period_id", STATION]), fc.tuned_boosted_spec, partitions=parts,
                         extra_keys=["window_length"])
-    f = fc.forecasts(fits).withColumn("window_length", F.col("params")["window_length"].cast("int"))
+    f = fc.forecasts(fits, "window_length")
     err = f.groupBy("period_id", STATION, "window_length").agg(
         F.avg(F.abs(F.col("actual") - F.col("prediction"))).alias("_mae"),
         F.count(F.when(F.col("prediction").isNull(), 1)).alias("_missing"),
@@ -195,13 +195,32 @@ def model_forecast_curves(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Test errors of three models in four metrics, on business days, weekends and all days."""
-    panel = shared(_panel(spark, folder))
+MODELS = ["seasonal_naive", "sarima", "boosted_trees"]
+
+
+def _test_forecasts(panel: DataFrame, partitions: int) -> DataFrame:
+    """Forecasts of the test hours by all of ``MODELS``."""
     columns = ["period_id", STATION, TS, "model", "actual", "prediction"]
     both = baseline.seasonal_naive_forecast(panel).withColumn("model", F.lit("seasonal_naive")).select(columns)
     for spec in (fc.arima_spec(seasonal=True), fc.boosted_spec(fc.WEEKLY_LAGS)):
-        both = both.unionByName(fc.forecasts(fc.fit_panel(panel, spec, series_tasks(spark))).select(columns))
+        both = both.unionByName(fc.forecasts(fc.fit_panel(panel, spec, partitions)).select(columns))
+    return both
+
+
+def crowded_hours_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each model foresees the hours in which a station is busier than in nine tenths of its training hours."""
+    panel = shared(_panel(spark, folder))
+    found = metrics.series_metrics(
+        panel, _test_forecasts(panel, series_tasks(spark)), MODELS, metrics.crowded_overlap,
+        {"threshold": metrics.crowded_from, "crowded_hours": metrics.crowded_count},
+    )
+    return found.select("period_id", STATION, F.col("threshold").cast("long"), F.col("crowded_hours").cast("long"), *MODELS)
+
+
+def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Test errors of three models in four metrics, on business days, weekends and all days."""
+    panel = shared(_panel(spark, folder))
+    both = _test_forecasts(panel, series_tasks(spark))
     day_type = F.when(is_business_day(F.to_date(TS)), "business").otherwise("weekend")
     error = F.col("prediction") - F.col("actual")
     keys = ["period_id", STATION, "day_type"]
@@ -213,8 +232,7 @@ def forecast_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
         "mase", F.when(F.col("scale") > 0, F.col("mae") / F.col("scale"))
     )
     long = scaled.unpivot([*keys, "hours", "model"], ["mae", "rmse", "bias", "mase"], "metric", "error")
-    models = ["seasonal_naive", "sarima", "boosted_trees"]
-    return long.groupBy(*keys, "metric", "hours").pivot("model", models).agg(F.first("error"))
+    return long.groupBy(*keys, "metric", "hours").pivot("model", MODELS).agg(F.first("error"))
 
 
 def _clusters(panel: DataFrame) -> DataFrame:

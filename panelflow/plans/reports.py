@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelflow.operators import coverage, enrich, profiles, stability
+from panelflow.operators import coverage, enrich, profiles, publications, stability
 from panelflow.operators.periods import label_periods as tag_periods
 from panelflow.operators.rollup import daily_station_totals as station_day_table
 from panelflow.operators.rollup import hourly_rollup as rollup_hours
 from panelflow.operators.rollup import mean_daily_ridership as station_means
 from panelflow.plans.common import current
-from panelflow.session import checkpoint_root, shared, write_and_read
+from panelflow.session import checkpoint_root, shared, spread, write_and_read
 from panelflow.sources import tables
 from panelflow.spec import STATION, TS
 
@@ -34,6 +34,16 @@ def daily_station_totals(spark: SparkSession, folder: str) -> DataFrame:
     return station_day_table(current(spark, folder))
 
 
+def station_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days on which a station fell silent, with the riders lost."""
+    return publications.station_outages(shared(station_day_table(current(spark, folder))))
+
+
+def publication_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the final counts that is known after each number of days."""
+    return publications.publication_delay(spread(tables.ridership(spark, folder)))
+
+
 def mean_daily_ridership(spark: SparkSession, folder: str) -> DataFrame:
     """Average daily ridership per station over the days it reported."""
     return station_means(station_day_table(current(spark, folder)))

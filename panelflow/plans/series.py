@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.calendar import add_hours, day_start
 from panelflow.operators import baseline, densify, panel, replay
-from panelflow.operators.rollup import hourly_rollup
+from panelflow.operators.feature_panel import feature_panel
+from panelflow.operators.rollup import first_non_null_by, hourly_rollup
 from panelflow.plans.common import current
 from panelflow.session import checkpoint_root, spread, write_and_read
 from panelflow.sources import tables
@@ -45,6 +46,12 @@ def prepare_forecast_panel(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_read(flagged.select("period_id", STATION, TS, Y, "test_ind"), "forecast-panel")
 
 
+def forecast_feature_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast panel with mean transfers and borough carried along, the weekday, and running daily and weekly means."""
+    built = {"mean_transfers": lambda _: F.avg("transfers"), "borough": lambda c: first_non_null_by(c, "export_row_id")}
+    return feature_panel(current(spark, folder), _periods(spark, folder), list(built), built)
+
+
 def window_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Every hour of every period for each station reporting in it."""
     return panel.window_panel(current(spark, folder), _periods(spark, folder))
