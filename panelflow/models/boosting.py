@@ -2,7 +2,7 @@
 
 A compact squared-error booster (Friedman, 2001) with histogram splits and
 leaf-wise growth, sized for one hourly series per Spark task. By default 100
-trees, learning rate 0.1, 31 leaves, at least 20 rows per leaf and 64 bins.
+trees, learning rate 0.1, 31 leaves of any depth, at least 20 rows per leaf and 64 bins.
 """
 
 from __future__ import annotations
@@ -32,8 +32,11 @@ class Tree:
 
 
 class Booster:
-    def __init__(self, n_trees: int = 100, rate: float = 0.1, leaves: int = 31, min_leaf: int = 20, bins: int = 64):
+    def __init__(
+        self, n_trees: int = 100, rate: float = 0.1, leaves: int = 31, min_leaf: int = 20, bins: int = 64, max_depth: int | None = None
+    ):
         self.n_trees, self.rate, self.leaves, self.min_leaf, self.bins = n_trees, rate, leaves, min_leaf, bins
+        self.max_depth = max_depth
 
     def _bin(self, x: np.ndarray) -> np.ndarray:
         out = np.empty(x.shape, dtype=np.int64)
@@ -61,7 +64,7 @@ class Booster:
             all_rows = np.arange(n)
             hist = self._histogram(flat, g, all_rows, nf, width)
             frontier = {root: (all_rows, hist, self._best_split(hist, len(all_rows)))}
-            n_leaves = 1
+            n_leaves, level = 1, {root: 0}
             while n_leaves < self.leaves:
                 cands = [(v[2][0], k) for k, v in frontier.items() if v[2] is not None]
                 if not cands:
@@ -80,7 +83,8 @@ class Booster:
                 ln, rn = tree.add(0.0), tree.add(0.0)
                 tree.feature[node], tree.threshold[node], tree.left[node], tree.right[node] = f, t, ln, rn
                 pair = [hists[id(li)], hists[id(ri)]]
-                splits = self._best_splits(pair, [len(li), len(ri)])
+                level[ln] = level[rn] = level[node] + 1
+                splits = [None, None] if level[ln] == self.max_depth else self._best_splits(pair, [len(li), len(ri)])
                 frontier[ln] = (li, pair[0], splits[0])
                 frontier[rn] = (ri, pair[1], splits[1])
                 n_leaves += 1
@@ -152,21 +156,9 @@ class Booster:
     def predict_rolling(self, x: np.ndarray, new_x: np.ndarray, new_y: np.ndarray) -> np.ndarray:
         """Predict rows that arrive one at a time; each then updates the leaves it falls into.
 
-        ``x`` are the rows the trees were grown on. The trees keep their splits. A
-        leaf's value stays the mean residual of its rows, the arrived ones included.
+        ``x`` are the rows the trees were grown on.
         """
-        width = max(len(t.value) for t in self.trees)
-        values = np.array([t.value + [0.0] * (width - len(t.value)) for t in self.trees])
-        counts = np.array([np.bincount(nodes, minlength=width) for nodes in self.leaf_nodes(x)])
-        each = np.arange(len(self.trees))
-        out = np.empty(len(new_x))
-        for i, (nodes, actual) in enumerate(zip(self.leaf_nodes(new_x).T, new_y, strict=True)):
-            v = values[each, nodes]
-            upto = self.base + np.cumsum(v)
-            out[i] = upto[-1]
-            counts[each, nodes] += 1
-            values[each, nodes] += (self.rate * (actual - upto + v) - v) / counts[each, nodes]
-        return out
+        return RollingLeaves(self, x).learn(new_x, new_y)
 
     def predict_one(self, x) -> float:
         """Prediction for a single feature row, walking the trees in plain Python."""
@@ -207,6 +199,37 @@ class Booster:
         self._flat = [(t.feature, t.threshold, t.left, t.right, t.value) for t in self.trees]
 
 
+class RollingLeaves:
+    """Leaf values of a booster that go on learning from new rows, while its trees keep their splits.
+
+    A leaf's value stays the mean residual of its rows, the arrived ones included.
+    ``x`` are the rows the trees were grown on.
+    """
+
+    def __init__(self, model: Booster, x: np.ndarray):
+        self.model = model
+        width = max(len(t.value) for t in model.trees)
+        self.values = np.array([t.value + [0.0] * (width - len(t.value)) for t in model.trees])
+        self.counts = np.array([np.bincount(nodes, minlength=width) for nodes in model.leaf_nodes(x)])
+
+    def learn(self, new_x: np.ndarray, new_y: np.ndarray) -> np.ndarray:
+        """Predict each row from all rows before it, then learn it."""
+        values, counts, each = self.values, self.counts, np.arange(len(self.model.trees))
+        out = np.empty(len(new_x))
+        for i, (nodes, actual) in enumerate(zip(self.model.leaf_nodes(new_x).T, new_y, strict=True)):
+            v = values[each, nodes]
+            upto = self.model.base + np.cumsum(v)
+            out[i] = upto[-1]
+            counts[each, nodes] += 1
+            values[each, nodes] += (self.model.rate * (actual - upto + v) - v) / counts[each, nodes]
+        return out
+
+    def update_model(self) -> None:
+        """Let the booster predict with the values learned so far."""
+        for tree, values in zip(self.model.trees, self.values.tolist(), strict=True):
+            tree.value[:] = values[: len(tree.value)]
+
+
 def bin_edges(x: np.ndarray, qs: np.ndarray) -> np.ndarray:
     """Edges near the quantiles ``qs``, each halfway between two neighbouring values.
 

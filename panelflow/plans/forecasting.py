@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelflow.functions.calendar import day_start, is_business_day
 from panelflow.operators import baseline, clusters, enrich, metrics
 from panelflow.operators import forecast as fc
+from panelflow.operators import settings_search as search
 from panelflow.operators import stability as st
 from panelflow.operators.panel import PERIOD, test_start, window_panel
 from panelflow.operators.rollup import daily_station_totals
@@ -92,6 +93,11 @@ def tuned_forecast_windows(spark: SparkSession, folder: str) -> DataFrame:
     return fc.window_scores(scores, panel.select("period_id", STATION).distinct(), ["period_id"])
 
 
+def tuned_tree_settings(spark: SparkSession, folder: str, strategy: search.Strategy = search.successive_halving) -> DataFrame:
+    """Lag window, learning rate and depth of the trees, compared by their day-ahead errors in every study period."""
+    return search.search_settings(shared(_panel(spark, folder)), search.SETTINGS, strategy, series_tasks(spark))
+
+
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Two stations per daily-ridership quartile group, drawn reproducibly."""
     return draw(enrich.station_quantile_groups(current(spark, folder)))
