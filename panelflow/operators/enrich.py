@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.calendar import calendar_columns
 from panelflow.operators.rollup import daily_station_totals, mean_daily_ridership, riders
-from panelflow.session import shared
-from panelflow.spec import STATION, TS
+from panelflow.session import shared, write_and_read
+from panelflow.spec import STATION, TS, Y
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 # Labels of the four daily-ridership quartile bins, lowest first.
@@ -152,19 +152,21 @@ def station_quantile_groups(current: DataFrame) -> DataFrame:
 def enrich_ridership(current: DataFrame) -> DataFrame:
     """Every current row with calendar parts, daily totals and its quartile group.
 
-    Daily totals are aggregated to station-days (and station-day-fare-class)
-    and joined back on their keys, instead of windowing over the facts; the
-    planner broadcasts these small sides when their measured size allows.
+    The needed columns are written once, so ``current`` is computed a single time. Daily
+    totals are aggregated from them by station, day and fare class, then from these by
+    station and day, and joined back on their keys; the planner broadcasts these small
+    sides when their measured size allows.
     """
-    base = calendar_columns(current.select("export_row_id", STATION, TS, "fare_class_category", "ridership"))
     fare = "fare_class_category"
-    day_fare = base.groupBy(STATION, "date", fare).agg(F.sum(riders()).alias("daily_ridership_fare_class"))
-    groups = station_quantile_groups(current).select(
+    base = calendar_columns(write_and_read(current.select("export_row_id", STATION, TS, fare, Y), "current-rows"))
+    day_fare = shared(base.groupBy(STATION, "date", fare).agg(F.sum(riders()).alias("daily_ridership_fare_class")))
+    totals = day_fare.groupBy(STATION, "date").agg(F.sum("daily_ridership_fare_class").alias("daily_ridership"))
+    groups = quantile_groups_from_daily(totals).select(
         STATION, "mean_daily_ridership", "quant_index", "quant_label", "quant_lo", "quant_hi"
     )
     # Station attributes ride on the station-day table, so the facts join on
     # (station, date) only; a hub station's rows spread over its days.
-    day = base.groupBy(STATION, "date").agg(F.sum(riders()).alias("daily_ridership")).join(groups, STATION)
+    day = totals.join(groups, STATION)
     b, f = base.alias("b"), day_fare.alias("f")
     same_class = (
         (F.col(f"b.{STATION}") == F.col(f"f.{STATION}"))

@@ -49,7 +49,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int
         days = sorted(r[0] for r in rows.select(F.to_date(TS)).distinct().collect())
     if not days or sink.batch_committed(spark, _totals(table), batch_id):
         return
-    cells = upsert.read_curated(spark, _cells(table)).filter(F.to_date(TS).isin(days))
+    cells = upsert.read_curated(spark, _cells(table), days)
     totals = cells.groupBy(STATION, TS).agg(F.sum(riders(Y)).alias(Y), F.count(F.lit(1)).alias("cells"))
     sink.write_batch(totals, _totals(table), batch_id)
 

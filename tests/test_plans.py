@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from panelflow.operators import enrich
 from panelflow.plans import reports, series, stability
+from panelflow.plans.common import current
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -31,6 +33,12 @@ def test_scan_reads_only_needed_columns(spark, root):
     assert "georeference" not in scan and "latitude" not in scan
 
 
+def test_enrichment_reads_the_export_once(spark, root):
+    # The rows that the result is built from come from the table written once, not from the export.
+    enriched = enrich.enrich_ridership(current(spark, os.path.join(root, "sf0.001")))
+    assert enriched.inputFiles() and not any("ridership_hourly" in path for path in enriched.inputFiles())
+
+
 def test_current_rows_shuffle_on_the_whole_cell_key(spark, root):
     plan = _plan(reports.hourly_rollup(spark, os.path.join(root, "sf0.001")))
     assert "hashpartitioning(station_complex_id" in plan
