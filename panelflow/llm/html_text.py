@@ -20,7 +20,7 @@ from panelflow.llm.page_layouts import labelled_page
 from panelflow.llm.page_tree import PageTree, choose_blocks
 from panelflow.models.boosting import Booster
 
-TRAINING_PAGES = 600
+TRAINING_PAGES = 2000
 BATCH_PAGES = 256
 
 
@@ -32,7 +32,7 @@ def train_element_model(pages: int = TRAINING_PAGES, seed: int = 0) -> Booster:
         rows.append(PageTree(html).features())
         labels += marks
     x, y = np.concatenate(rows), np.array(labels, float)
-    return Booster(n_trees=30, rate=0.3, leaves=16, min_leaf=10).fit(x[y != 0], y[y != 0])
+    return Booster(n_trees=60, rate=0.3, min_leaf=10).fit(x[y != 0], y[y != 0])
 
 
 def main_texts(pages: list[str | None], model: Booster) -> list[str]:

@@ -20,6 +20,8 @@ WRAPPERS = [
     ("article", ""), ("article", 'class="post"'), ("main", ""), ("div", 'class="content"'), ("div", 'id="main-text"'), ("section", 'class="entry-content"'),
     ("div", 'class="story"'), ("div", ""), ("td", ""),
 ]
+# Names that articles carry as well, although they sound like boilerplate.
+MISLEADING = "related share tags legal search top header comments newsletter banner sidebar social notice modal meta ad footer".split()
 
 
 class Layout:
@@ -69,6 +71,8 @@ class Layout:
     def article(self) -> None:
         draw = self.draw
         tag, attributes = draw.choice(WRAPPERS)
+        if draw.random() < 0.4:
+            attributes = f'class="{draw.choice(["", "", "post ", "item-"])}{draw.choice(MISLEADING)}{draw.choice(["", "-x", " " + draw.choice(MISLEADING)])}"'
 
         def inside() -> None:
             if draw.random() < 0.8:

@@ -121,6 +121,7 @@ class PageTree(HTMLParser):
         """One row per element: its kind and attributes, its place, and the density of its subtree."""
         n = len(self.tags)
         own, links, texts, under = np.zeros(n), np.zeros(n), np.zeros(n), np.ones(n)
+        titles = np.array([t in ("h1", "h2") for t in self.tags], float)
         for node, text, linked in self.blocks:
             own[node] += len(text)
             links[node] += linked
@@ -136,6 +137,7 @@ class PageTree(HTMLParser):
             links[up] += links[node]
             texts[up] += texts[node]
             under[up] += under[node]
+            titles[up] += titles[node]
         kinds = np.array([KINDS.get(t, 0) for t in self.tags], float)
         marks = np.array(self.marks, float)
         above = np.zeros((n, 4))  # of the ancestors: lowest and highest kind, attribute words of both sorts
@@ -146,10 +148,17 @@ class PageTree(HTMLParser):
                 above[up, 2] + marks[up, 0], above[up, 3] + marks[up, 1],
             )
         up = np.maximum(np.array(parents), 0)
+        # The part of the page, right below the body or its frame, that an element belongs to.
+        share = chars / max(chars[0], 1)
+        part = np.arange(n)
+        for node in range(1, n):
+            if parents[node] > 0 and share[parents[node]] < 0.999:
+                part[node] = part[parents[node]]
         return np.column_stack(
             [
                 kinds, marks, above, np.array(self.depths), order, children[up], order / np.maximum(children[up], 1), np.log1p(own), np.log1p(chars),
-                links / np.maximum(chars, 1), chars / np.maximum(texts, 1), chars / under, chars / max(chars[0], 1), chars / np.maximum(chars[up], 1), kinds[up],
+                links / np.maximum(chars, 1), chars / np.maximum(texts, 1), chars / under, share, chars / np.maximum(chars[up], 1), kinds[up],
+                titles, titles[part], share[part], links[part] / np.maximum(chars[part], 1), kinds[part], chars[part] / np.maximum(texts[part], 1),
             ]
         )
 

@@ -237,13 +237,20 @@ def test_tokens_of_sections_add_up(docs, empty):
 
 
 def test_page_text_on_unseen_layouts(spark):
-    model = html_text.train_element_model(400)
+    model = html_text.train_element_model()
     right = 0
     for seed in range(200):
         html, labels = labelled_page(5_000_000 + seed)
         tree = PageTree(html)
         right += choose_blocks(tree, model.predict(tree.features())) == [t for n, t, _ in tree.blocks if labels[n] == 1]
     assert right >= 190
+    # Made-up pages whose articles have names that sound like boilerplate, most of which no training page uses.
+    story = "<h1>The bridge reopens</h1><p>" + "After two years of work the old bridge is open again. " * 4 + "</p><p>The mayor thanked the crew.</p>"
+    for tag in ("article", "main", "div"):
+        for name in ("post", "post related-content", "share-story", "tags entry", "legal-news", "search-result", "modal-free", "top-news"):
+            html = f'<nav><li><a href="/">Home</a></li></nav><{tag} class="{name}">{story}</{tag}><footer>All rights reserved</footer>'
+            text = html_text.main_texts([html], model)[0]
+            assert text.startswith("The bridge reopens\n\nAfter") and text.endswith("the crew."), (tag, name)
     page = "<nav><a href=x>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two<br>three<p>Four <b>five</b></article><footer>&copy; me</footer>"
     table = spark.createDataFrame([(page, 1), (None, 2), ("", 3), ("<p", 4)], "html string, text int")
     got = {r.page.text: r.text for r in html_text.extract_text(table, model).collect()}
