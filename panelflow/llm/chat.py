@@ -38,7 +38,7 @@ def turn_tokens(role: Column, text: Column) -> Column:
     return F.ceil((F.length(role) + F.length(text)) / 4) + 4
 
 
-def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: str | None = None) -> DataFrame:
     """Format ``turns`` (conv_id, turn, role, text) as budgeted windows.
 
     Returns one row per window:
@@ -49,8 +49,10 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
       all before it is the repeated system turn and history
     - mask: the (start, length) ranges of characters to learn from, in order
 
-    A window holds at most ``budget`` estimated tokens, except that a system turn
-    or a single turn beyond its share is kept whole. Turns are ordered by their
+    A window holds at most ``budget`` tokens, except that a system turn or a single
+    turn beyond its share is kept whole. ``tokens`` names a column with the number
+    of tokens of each written turn; without it, or where it is null, the number is
+    estimated from the characters. Turns are ordered by their
     number, nulls first, and ties by role and text. Null roles and texts count as
     empty, and line feeds in a role become blanks; null conversation ids form one
     conversation. Repeated rows are
@@ -58,9 +60,12 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
     """
     by_conversation = Window.partitionBy("conv_id")
     in_order = by_conversation.orderBy("turn", "role", "text")
-    clean = turns.select(
-        "conv_id", "turn", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
-    ).withColumn("place", F.row_number().over(in_order))
+    given = F.lit(None) if tokens is None else turns[tokens]
+    clean = (
+        turns.select("conv_id", "turn", given.cast("long").alias("given"), *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")))
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("counted", F.greatest(F.coalesce("given", turn_tokens(F.col("role"), F.col("text"))), F.lit(1)))
+    )
     written = F.concat(F.lit(START), escape(F.replace(F.col("role"), F.lit("\n"), F.lit(" "))), F.lit("\n"), escape(F.col("text")), F.lit(END))
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
     sized = clean.select(
@@ -69,10 +74,11 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTOR
         written.alias("written"),
         F.when(F.col("role") == TARGET_ROLE, F.length(escape(F.col("text")))).alias("learn"),
         F.max(F.when(is_system, written)).over(by_conversation).alias("system"),
-        F.when(is_system, 0).otherwise(turn_tokens(F.col("role"), F.col("text"))).alias("tokens"),
+        F.coalesce(F.max(F.when(is_system, F.col("counted"))).over(by_conversation), F.lit(0)).alias("system_tokens"),
+        F.when(is_system, 0).otherwise(F.col("counted")).alias("tokens"),
     )
     # Room for a window's own span: the budget without the system turn and the history.
-    room = F.greatest(F.lit(budget - history) - F.ceil(F.length(F.coalesce("system", F.lit(""))) / 4), F.lit(1))
+    room = F.greatest(F.lit(budget - history) - F.col("system_tokens"), F.lit(1))
     upto = by_conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     summed = sized.withColumn("room", room).withColumn("end", F.sum("tokens").over(upto)).withColumn("begin", F.col("end") - F.col("tokens"))
     # Turns that begin in the same stretch of ``room`` tokens share a window; a turn that leaves it stands alone.

@@ -6,9 +6,10 @@ sources, so that any stretch of the mix holds every source close to its share.
 The documents of a source, in a seeded random order, form a stream of words that
 is repeated when the target exceeds the source and divided into blocks of equal
 size; the n-th slot of a source takes the documents that start in its n-th block,
-each as a whole. Blocks left over when the schedule ends are appended. Only the
-last document of a source may be cut, so that it delivers its target to the word;
-with ``whole`` that one stays whole too.
+each as a whole. A slot holds one source. The few blocks left over when the
+schedule ends get slots of their own behind it. Only the last document of a source
+may be cut, so that it delivers its target to the word; with ``whole`` that one
+stays whole too.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelflow.llm.common import count_words, read_table, running_total, stored
+from panelflow.llm.common import count_words, lookup, read_table, running_total, stored
 
 GOLDEN = 0.6180339887498949
 WEIGHTS = (5, 2, 1)
@@ -51,9 +52,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, cap:
     return leveled.select("source_no", "source", "source_size", F.when(full, F.col("cap")).otherwise(shared).alias("target"))
 
 
-def copy_number() -> Column:
-    """Number of a row among the rows that share its doc_id, by text and source; 1 where ids are unique."""
-    return F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash", F.col("source").asc_nulls_last()))
+# What tells the rows of a corpus apart.
+ROW = ["doc_id", "text_hash", "copy"]
+
+
+def copy_number(doc_id: Column, text_hash: Column, source: Column) -> Column:
+    """Number of a row among those that share its id and text; 1 where ids are unique."""
+    return F.row_number().over(Window.partitionBy(doc_id, text_hash).orderBy(source.asc_nulls_last()))
+
+
+def same_row(a: DataFrame, b: DataFrame) -> Column:
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_hash"] == b["text_hash"]) & (a["copy"] == b["copy"])
 
 
 def mix_schedule(
@@ -68,31 +77,32 @@ def mix_schedule(
 
     Returns two tables:
 
-    - documents: doc_id, copy, source, size (words), source_size, target
-    - takes: slot, doc_id, copy, size, lap, taken. The first ``taken`` words of a
-      document stand in that slot: all of them, unless the source's target ends
-      inside it and ``whole`` is false. ``lap`` counts the repeats of the source.
+    - documents: doc_id, text_hash, copy, source, size (words), source_size, target
+    - takes: slot, doc_id, text_hash, copy, size, lap, taken. The first ``taken``
+      words of a document stand in that slot: all of them, unless the source's
+      target ends inside it and ``whole`` is false. ``lap`` counts the repeats of
+      the source. Slots order the mix; some numbers may be unused.
 
     Null texts have size 0 and are not taken; a null source is a source of its own.
-    Rows that share an id are told apart by ``copy``. Reruns give the same mix.
+    Rows that share an id are told apart by ``text_hash`` and, where the texts are
+    equal too, by ``copy``. Reruns give the same mix.
     """
     sizes = stored(
         docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")).withColumn(
-            "copy", copy_number()
+            "copy", copy_number(F.col("doc_id"), F.col("text_hash"), F.col("source"))
         ),
         "mix-sizes",
     )
     targets = stored(source_targets(sizes, weights, cap), "mix-targets")
-    planned = sizes.join(F.broadcast(targets) if targets.limit(100_001).count() <= 100_000 else targets, sizes["source"].eqNullSafe(targets["source"])).drop(
-        targets["source"]
-    )
+    n_sources = targets.count()
+    planned = sizes.join(lookup(targets), sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     overview = sizes.agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")).first()
     parts = 1 + overview["rows"] // PART_ROWS
-    dealt = F.xxhash64("doc_id", "copy", F.lit(seed))
+    dealt = F.xxhash64(*ROW, F.lit(seed))
     planned = stored(planned.withColumn("dealt", dealt).withColumn("part", F.pmod("dealt", F.lit(parts))), "mix-order")
 
     # Position of each document in its source's stream, repeated until the target is reached.
-    stream = running_total(planned.filter("size > 0"), "source_no", "part", ["dealt", "doc_id", "copy"], F.col("size"), "offset")
+    stream = running_total(planned.filter("size > 0"), "source_no", "part", ["dealt", *ROW], F.col("size"), "offset")
     goal = F.round("target").cast("long")
     laps = (
         stream.withColumn("goal", goal)
@@ -124,14 +134,13 @@ def mix_schedule(
     )
     ranked = running_total(stored(placed, "mix-slots"), "source_no", "part", ["slot"], F.lit(1), "block")
     takes = laps.join(ranked.select("source_no", "block", "slot"), ["source_no", "block"], "left").select(
-        F.coalesce("slot", F.lit(slots) + F.col("block")).alias("slot"),
-        "doc_id",
-        "copy",
+        F.coalesce("slot", F.lit(slots) + F.col("block") * n_sources + F.col("source_no")).alias("slot"),
+        *ROW,
         "size",
         "lap",
         "taken",
     )
-    return planned.select("doc_id", "copy", "source", "size", "source_size", "target"), takes
+    return planned.select(*ROW, "source", "size", "source_size", "target"), takes
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -152,20 +161,32 @@ def mix_documents(docs: DataFrame, slot: str | None = None, **options) -> DataFr
     unchanged. ``slot`` names a column to add with the place in the schedule: the
     mix in its even order is sorted by it.
     """
-    takes = mix_schedule(docs, **options)[1].select(*(F.col(c).alias(f"_{c}") for c in ("slot", "doc_id", "copy", "size", "taken")))
-    by_id = Window.partitionBy(docs["doc_id"]).orderBy(F.xxhash64(docs["text"]), docs["source"].asc_nulls_last())
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), F.row_number().over(by_id).alias("copy"))
-    taken = rows.join(takes, F.col("doc.doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("copy") == F.col("_copy")))
-    text = F.when(F.col("_taken") == F.col("_size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("_taken")))
-    place = [] if slot is None else [F.col("_slot").alias(slot)]
+    takes = mix_schedule(docs, **options)[1]
+    text_hash = F.xxhash64(docs["text"])
+    rows = docs.select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("doc"),
+        docs["doc_id"].alias("doc_id"),
+        text_hash.alias("text_hash"),
+        copy_number(docs["doc_id"], text_hash, docs["source"]).alias("copy"),
+    )
+    taken = rows.join(takes, same_row(rows, takes))
+    text = F.when(F.col("taken") == F.col("size"), F.col("doc.text")).otherwise(first_words(F.col("doc.text"), F.col("taken")))
+    place = [] if slot is None else [takes["slot"].alias(slot)]
     return taken.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns), *place)
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mix takes from every document, beside its source's size and target."""
+    """How many words the mix takes from every document and in which slots, beside its source's size and target.
+
+    ``slots`` has one entry for each time the document is taken, in order.
+    """
     docs, takes = mix_schedule(read_table(spark, folder, "documents"))
-    taken = takes.groupBy("doc_id", "copy").agg(F.sum("taken").alias("taken"))
-    same = docs["doc_id"].eqNullSafe(taken["doc_id"]) & (docs["copy"] == taken["copy"])
-    return docs.join(taken, same, "left").select(
-        docs["doc_id"], "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    taken = takes.groupBy(*ROW).agg(F.sum("taken").alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots"))
+    return docs.join(taken, same_row(docs, taken), "left").select(
+        docs["doc_id"],
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("slots", F.array().cast("array<long>")).alias("slots"),
     )

@@ -11,14 +11,17 @@ a shard therefore moves documents only into the new shard.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelflow.llm.common import read_table
+from panelflow.llm.common import lookup, read_table, stored
 from panelflow.session import fresh_dir
 
 SHARDS = 16
-BUCKET_BYTES = 32 << 20
+# Limits of a bucket's size in bytes of text.
+BUCKET_MIN, BUCKET_MAX = 32 << 20, 512 << 20
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -32,20 +35,31 @@ def text_bytes(text: Column) -> Column:
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
-def write_shards(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int = BUCKET_BYTES, seed: int = 0) -> DataFrame:
+def bucket_size(spark: SparkSession) -> int:
+    """Bytes of text that a task can shuffle in memory: a sixteenth of its share of the executor."""
+    conf = spark.sparkContext.getConf()
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", conf.get("spark.executor.memory", "1g").strip().lower()).groups()
+    memory = int(number) << {"k": 10, "": 20, "m": 20, "g": 30, "t": 40}[unit]
+    cores = int(conf.get("spark.executor.cores", str(spark.sparkContext.defaultParallelism)))
+    return min(max(memory // cores // 16, BUCKET_MIN), BUCKET_MAX)
+
+
+def write_shards(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int | None = None, seed: int = 0) -> DataFrame:
     """Write ``docs`` (doc_id, text, ...) as shuffled shards and return them as read back.
 
     Adds ``shard`` (from 0) and ``slot`` (place in the shard, from 0, without
     gaps); columns of ``docs`` with these names are replaced. Each shard is a
     folder ``shard=N`` of Parquet files below the session's checkpoint folder.
-    Null texts are kept; rows with the same id share a shard; an empty table
-    gives an empty result.
+    Null texts are kept; rows with the same id share a shard, but not a bucket; an
+    empty table gives an empty result. ``bucket_bytes`` follows from the memory of
+    the executors unless given.
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    total = docs.agg(F.sum(text_bytes(F.col("text")))).first()[0] or 0
-    per_shard = 1 + total // (shards * bucket_bytes)
-    bucket = shard_of(F.col("doc_id"), shards) * per_shard + F.pmod(F.xxhash64("doc_id", F.lit(f"bucket {seed}")), F.lit(per_shard))
+    shard = shard_of(F.col("doc_id"), shards)
+    largest = docs.groupBy(shard.alias("shard")).agg(F.sum(text_bytes(F.col("text"))).alias("size")).agg(F.max("size")).first()[0] or 0
+    per_shard = 1 + largest // (bucket_bytes or bucket_size(spark))
+    bucket = shard * per_shard + F.pmod(F.xxhash64("doc_id", "text", F.lit(f"bucket {seed}")), F.lit(per_shard))
 
     order = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
@@ -59,7 +73,7 @@ def write_shards(docs: DataFrame, shards: int = SHARDS, bucket_bytes: int = BUCK
         .sortWithinPartitions("bucket", "doc.doc_id", F.xxhash64("doc.text"))
         .groupBy("bucket")
         .agg(F.collect_list("doc").alias("docs"))
-        .join(F.broadcast(starts), "bucket")
+        .join(lookup(stored(starts, "shard-starts")), "bucket")
         .select("shard", "start", F.posexplode(F.shuffle("docs", seed)).alias("place", "doc"))
     )
     path = fresh_dir(spark, "shards")
