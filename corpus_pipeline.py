@@ -59,7 +59,11 @@ def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take whole documents from each source, repeatedly if need be, up to its target weight."""
+    """Take whole documents from each source, repeatedly if need be, up to its target weight.
+
+    The order of the slots is not kept: shards are shuffled next, and a random order
+    holds every source near its share as well.
+    """
     return mix_documents(docs, whole=True)
 
 
