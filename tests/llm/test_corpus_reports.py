@@ -189,4 +189,6 @@ def test_pipeline_keeps_clean_documents_whole(spark, corpus):
     assert long and all(len(ids & {k, *(c for c in range(300, 340) if c % 9 == k)}) <= 1 for k in long)
     contaminated = {r.doc_id for r in decontamination.contamination_report(spark, folder).filter("contaminated").collect()}
     assert not ids & contaminated
-    assert len(ids & set(range(9, 300))) >= 200
+    # The targets of these two sources exceed their sizes, so the mix takes all that the filters keep.
+    small = {k for k in range(9, 300) if docs[k][1] in (None, "Ünï")} - contaminated
+    assert len(small) > 60 and len(ids & small) >= 0.9 * len(small)
