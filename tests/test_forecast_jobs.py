@@ -89,6 +89,15 @@ def test_stations_are_nearest_to_their_own_cluster(spark, folder):
         assert len(sizes) == 4 and (np.diff(sizes) <= 0).all()
 
 
+def test_empty_clusters_take_the_farthest_profile(spark):
+    level = {"a": 0.0, "b": 0.1, "c": 0.2, "d": 5.0, "e": 5.0, "f": 9.0}
+    rows = [(name, [x] * clusters.SLOTS, 1) for name, x in level.items()]
+    parts = spark.createDataFrame(rows, "station_complex_id string, profile array<double>, part int")
+    got = {r.station_complex_id: r.part for r in clusters.fill_parts(parts, 3).collect()}
+    assert len(set(got.values())) == 3
+    assert got["a"] == got["b"] == got["c"] and got["d"] == got["e"] != got["f"]
+
+
 def test_few_distinct_profiles_make_as_many_clusters(spark):
     day, night = ([1] * 12 + [0] * 12) * 7, ([0] * 12 + [1] * 12) * 7
     panel = made_up_panel(spark, {"a": day, "b": night, "c": [9 * v for v in night], "closed": [0] * 168})

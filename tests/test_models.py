@@ -99,3 +99,15 @@ def test_model_comparison_scores_the_baseline_like_its_backtest(spark, root):
     assert cmp.keys() == base.keys()
     for k, m in base.items():
         assert (m is None and cmp[k].mase_seasonal_naive is None) or cmp[k].mase_seasonal_naive == pytest.approx(m)
+
+
+def test_moving_averages_are_invertible():
+    kept = 0
+    for seed in range(30):
+        # White noise differenced twice has both roots on the unit circle, so many estimates fall inside it.
+        y = np.diff(np.random.default_rng(seed).normal(size=150), n=2)
+        fit = ar.fit_order(y, 0, 0, 2, 0, 0, 0, 0)
+        if fit is not None:
+            kept += 1
+            assert np.abs(np.roots([*fit.ma[::-1], 1.0])).min() > 1
+    assert 0 < kept < 30
