@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelflow.llm import chat, decontamination, html_text, line_dedup, mixing, near_duplicates, quality, sharding, token_counts, url_filter
-from panelflow.llm.common import count_words
+from panelflow.llm.common import count_words, stored
 from panelflow.llm.page_layouts import labelled_page
 from panelflow.llm.page_tree import PageTree, choose_blocks
 
@@ -110,6 +110,17 @@ def test_quality_measures_and_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty, spark.createDataFrame([], "doc_id long")).count() == 0
 
 
+def test_benchmark_hits_are_stored_compactly(spark, monkeypatch):
+    """What is sent to every executor per document stays small, however many windows of the benchmark occur in it."""
+    tables = {}
+    monkeypatch.setattr(decontamination, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    text = " ".join(words(50, 2000))
+    docs = spark.createDataFrame([(i, f"{i} {text}") for i in range(20)], "doc_id long, text string")
+    marked = decontamination.mark_contamination(docs, spark.createDataFrame([("a", text)], "item_id string, text string"))
+    assert {(r.n_words, len(r.hits)) for r in marked.collect()} == {(2001, 2000)}
+    assert [(r.firsts, r.lasts, r["items"]) for r in tables["benchmark-hits"].collect()] == [([1], [2000], ["a"])] * 20
+
+
 def test_near_duplicates_match_a_pairwise_comparison(spark, docs, empty):
     draw = random.Random(4)
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect() if r.doc_id is not None]
