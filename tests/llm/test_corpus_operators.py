@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -110,6 +111,15 @@ def test_quality_measures_and_verdicts(spark, docs, empty):
     assert quality.judge_quality(empty, spark.createDataFrame([], "doc_id long")).count() == 0
 
 
+def test_quality_learns_from_all_trusted_documents(spark):
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    assert quality.trusted_documents(labels).count() == 50_000
+    scores = [random.Random(i).random() for i in range(999)]
+    table = spark.createDataFrame([(v,) for v in scores], "score double")
+    assert quality.lower_quantile(table, 0.002) == pytest.approx(np.quantile(scores, 0.002), abs=1e-12)
+    assert quality.lower_quantile(table.limit(0), 0.002) == -np.inf
+
+
 def test_benchmark_hits_are_stored_compactly(spark, monkeypatch):
     """What is sent to every executor per document stays small, however many windows of the benchmark occur in it."""
     tables = {}
