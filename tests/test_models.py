@@ -39,6 +39,15 @@ def test_seasonal_models_beat_a_constant_forecast():
     assert np.mean(np.abs(trees - test)) < 0.5 * constant
 
 
+def test_order_search_finds_roots_only_of_better_models(monkeypatch):
+    fitted, rooted = [], []
+    fit_order, stationary = ar.fit_order, ar._stationary
+    monkeypatch.setattr(ar, "fit_order", lambda *args: fitted.append(args[1:7]) or fit_order(*args))
+    monkeypatch.setattr(ar, "_stationary", lambda lags, c: rooted.append(lags) or stationary(lags, c))
+    best = ar.auto_arima(_daily_cycle(1000), start=(2, 2), s=24)
+    assert best is not None and len(rooted) < 1.5 * len(fitted)
+
+
 @pytest.mark.parametrize("window", [2, 48, 200])
 def test_every_hour_after_the_first_share_is_a_fold(window):
     y = _daily_cycle(240)
