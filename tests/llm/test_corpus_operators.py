@@ -120,6 +120,15 @@ def test_quality_learns_from_all_trusted_documents(spark):
     assert quality.lower_quantile(table.limit(0), 0.002) == -np.inf
 
 
+def test_pipeline_trusts_all_good_documents(spark, tmp_path, monkeypatch):
+    spark.range(50_000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    seen = []
+    monkeypatch.setattr(corpus_pipeline, "judge_quality", lambda docs, trusted: seen.append(trusted.count()) or quality.judge_quality(docs, trusted))
+    table = spark.createDataFrame([(1, " ".join(words(60, 50)))], "doc_id long, text string")
+    assert corpus_pipeline.keep_good(spark, table, str(tmp_path)).count() == 1
+    assert seen == [50_000]
+
+
 def test_benchmark_hits_are_stored_compactly(spark, monkeypatch):
     """What is sent to every executor per document stays small, however many windows of the benchmark occur in it."""
     tables = {}
