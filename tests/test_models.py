@@ -48,6 +48,30 @@ def test_order_search_finds_roots_only_of_better_models(monkeypatch):
     assert best is not None and len(rooted) < 1.5 * len(fitted)
 
 
+def test_order_search_fits_few_rows(monkeypatch):
+    y, rows = _daily_cycle(1000), []
+    slow = [np.linalg.lstsq, np.linalg.qr]
+    monkeypatch.setattr(np.linalg, "lstsq", lambda x, *args, **kw: rows.append(len(x)) or slow[0](x, *args, **kw))
+    monkeypatch.setattr(np.linalg, "qr", lambda x, *args, **kw: rows.append(len(x)) or slow[1](x, *args, **kw))
+    found = ar.auto_arima(y, s=24)
+    assert sum(n > 500 for n in rows) <= 2
+    start = found.start
+    x = np.column_stack(ar._Regressions(y, [*range(1, 13), 24, 48], start // 2).columns(*(ar._lags(n, m, 24) for n, m in zip(found.order[::2], found.seasonal[::2]))))
+    np.testing.assert_allclose(found.coefficients, slow[0](x, y[start:], rcond=None)[0], rtol=1e-6)
+
+
+def test_stationary_models_are_those_with_roots_outside_the_unit_circle():
+    rng, found = np.random.default_rng(8), []
+    for _ in range(200):
+        lags = sorted(rng.choice([1, 2, 3, 5, 24, 48], 3, replace=False).tolist())
+        c = rng.normal(0, 0.5, 3)
+        poly = np.zeros(max(lags) + 1)
+        poly[0], poly[lags] = 1, -c
+        found.append(ar._stationary(lags, c))
+        assert found[-1] == (np.abs(np.roots(poly[::-1])).min() > 1 + 1e-6)
+    assert 20 < sum(found) < 180
+
+
 @pytest.mark.parametrize("window", [2, 48, 200])
 def test_every_hour_after_the_first_share_is_a_fold(window):
     y = _daily_cycle(240)
